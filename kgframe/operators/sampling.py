@@ -87,24 +87,26 @@ def corrupt(samples: DataFrame, known: DataFrame, n_entities: int, seed: int, si
             rounds: int = REJECTION_ROUNDS) -> DataFrame:
     """Replace one side of each (step, sample_id, h, r, t) with an entity that forms no true triple.
 
-    ``known`` is ``known_pairs(ids, side)``.  Output adds neg_h and neg_t;
-    samples whose key is linked to every entity are dropped.
+    ``known`` is ``known_pairs(ids, side)``.  All rejection rounds are drawn at
+    once: ``rounds`` candidates per sample meet the true pairs in one equi-join,
+    and one aggregation keeps each sample's first candidate that is not a true
+    triple.  Samples with none take the exact draw.  Output adds neg_h and
+    neg_t; samples whose key is linked to every entity are dropped.
     """
     anchor = "h" if side == TAIL else "t"
     key = ["step", "sample_id"]
-    pending = samples.select(*key, F.col(anchor).alias("anchor"), "r")
-    accepted = []
+    keyed = samples.select(*key, F.col(anchor).alias("anchor"), "r")
+    tries = keyed.withColumn("round", F.explode(F.sequence(F.lit(0), F.lit(rounds - 1))))
+    tries = tries.withColumn("cand", uniform_int(seed, side, n_entities, *key, "round"))
     truth = known.select("anchor", "r", F.col("x").alias("cand"), F.lit(True).alias("_hit"))
-    for j in range(rounds):
-        tried = pending.withColumn("cand", uniform_int(seed, f"{side}:{j}", n_entities, *key))
-        tested = tried.join(truth, ["anchor", "r", "cand"], "left")
-        accepted.append(tested.filter(F.col("_hit").isNull()).select(*key, "cand"))
-        pending = tested.filter(F.col("_hit").isNotNull()).select(*key, "anchor", "r")
-    accepted.append(_exact_draw(pending, known, n_entities, seed, f"{side}:exact").select(*key, "cand"))
-    chosen = accepted[0]
-    for a in accepted[1:]:
-        chosen = chosen.unionByName(a)
-    out = samples.join(chosen, key)
+    tested = tries.join(truth, ["anchor", "r", "cand"], "left")
+    free = F.col("_hit").isNull()
+    first = tested.groupBy(*key, "anchor", "r").agg(
+        F.min_by(F.when(free, F.col("cand")), F.when(free, F.col("round"))).alias("cand"))
+    accepted = first.filter(F.col("cand").isNotNull()).select(*key, "cand")
+    pending = first.filter(F.col("cand").isNull()).select(*key, "anchor", "r")
+    exact = _exact_draw(pending, known, n_entities, seed, f"{side}:exact").select(*key, "cand")
+    out = samples.join(accepted.unionByName(exact), key)
     if side == TAIL:
         return out.select(*key, "h", "r", "t", F.col("h").alias("neg_h"), F.col("cand").alias("neg_t"))
     return out.select(*key, "h", "r", "t", F.col("cand").alias("neg_h"), F.col("t").alias("neg_t"))
@@ -121,6 +123,8 @@ def training_pairs(samples: DataFrame, p_tail: DataFrame, known_tail: DataFrame,
     cols = ["step", "sample_id", "h", "r", "t"]
     sided = samples.join(probs, "r", "left").withColumn(
         "_tail", uniform_double(seed, "side", "step", "sample_id") < F.coalesce("p_tail", F.lit(0.5)))
+    # Both sides read the samples twice (draws and the final join); materialize them once.
+    sided = sided.checkpoint(eager=True)
     tails = corrupt(sided.filter("_tail").select(*cols), known_tail, n_entities, seed, TAIL)
     heads = corrupt(sided.filter(~F.col("_tail")).select(*cols), known_head, n_entities, seed, HEAD)
     return tails.unionByName(heads)

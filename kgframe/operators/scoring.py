@@ -79,16 +79,24 @@ def attach_entities(rows: DataFrame, entities: DataFrame, columns: Sequence[str]
 # ---------------------------------------------------------------- relation blocks
 
 
-def relation_blocks(relations: DataFrame, columns: Sequence[str], max_bytes: int = RELATION_BLOCK_BYTES) -> list:
+def relation_blocks(relations: DataFrame, columns: Sequence[str], max_bytes: int = RELATION_BLOCK_BYTES,
+                    known_rows: int | None = None) -> list:
     """Broadcast the relation parameters in blocks of at most ``max_bytes``.
 
     The table's size is checked first (rows times summed widths); a table that
     fits is one block.  Each block holds sorted ids and one (n, width) array per
-    column.
+    column.  A caller that knows the row count (a training loop, whose
+    relation table never changes size) passes ``known_rows``; the widths are
+    then read from one row instead of a scan.
     """
     spark = relations.sparkSession
     cols = list(columns)
-    widths = relations.select(*[F.max(F.size(c)).alias(c) for c in cols], F.count(F.lit(1)).alias("_n")).first()
+    if known_rows is not None:
+        first = relations.select(*[F.size(c).alias(c) for c in cols]).first()
+        widths = {c: (first[c] if first else 0) for c in cols}
+        widths["_n"] = known_rows
+    else:
+        widths = relations.select(*[F.max(F.size(c)).alias(c) for c in cols], F.count(F.lit(1)).alias("_n")).first()
     n = widths["_n"]
     row_bytes = 8 * (1 + sum(widths[c] or 0 for c in cols))
     per_block = max(1, max_bytes // row_bytes)
