@@ -374,3 +374,64 @@ def current_lines_merge(spark: SparkSession, root: str, table_root: str | None =
     storage.write_snapshot(merged, table_root)
     return storage.read_latest_snapshot(spark, table_root, schema=RDF_LINES).select(
         "source_file", "line_no", "value", "landed_at")
+
+
+# DuckDB reference SQL over ``rdf_lines``, used to test the jobs above.  The
+# statement pattern is the one the parser uses, without possessive quantifiers
+# (DuckDB's regular expressions never backtrack, so it needs none).
+CURRENT_LINES_CTE = r"""
+cur AS (
+  SELECT *, regexp_extract(source_file, '([^/]+)/[^/]*$', 1) AS lang
+  FROM rdf_lines
+  QUALIFY row_number() OVER (PARTITION BY source_file, line_no ORDER BY landed_at DESC) = 1),
+tagged AS (
+  SELECT *, regexp_extract(source_file, '[^/]*$', 0) AS fname FROM cur),
+lines AS (
+  SELECT *, CASE WHEN strpos(fname, '_' || lang || '.') > 0
+                 THEN substr(fname, 1, strpos(fname, '_' || lang || '.') - 1) END AS dataset
+  FROM tagged)
+"""
+
+STATEMENT_PATTERN_SQL = (r'^\s*(<[^>]*>|_:[^\s<]+)\s*<([^>]*)>\s*(?:<([^>]*)>|(_:[^\s<]*[^\s<.])|(")'
+                         r'([^"\\]*(?:\\.[^"\\]*)*)"(?:@([A-Za-z]+(?:-[A-Za-z0-9]+)*)|\^\^<([^>]*)>)?)'
+                         r'\s*\.\s*(?:#.*)?$')
+
+PARSED_CTE = CURRENT_LINES_CTE + ",\nparsed AS (\n  SELECT source_file, line_no, lang, dataset, value,\n" + "".join(
+    f"    regexp_extract(value, '{STATEMENT_PATTERN_SQL}', {i}) AS g{i},\n" for i in range(1, 9)) + \
+    f"    regexp_matches(value, '{STATEMENT_PATTERN_SQL}') AS is_statement\n  FROM lines),\n" + r"""
+triples AS (
+  SELECT source_file, line_no, lang, dataset, value,
+         CASE WHEN starts_with(g1, '<') THEN substr(g1, 2, length(g1) - 2) ELSE g1 END AS s,
+         CASE WHEN starts_with(g1, '<') THEN 'uri' ELSE 'blank' END AS s_kind,
+         g2 AS p,
+         CASE WHEN g5 = '"' THEN g6 WHEN g4 <> '' THEN g4 ELSE g3 END AS o,
+         CASE WHEN g5 = '"' THEN 'literal' WHEN g4 <> '' THEN 'blank' ELSE 'uri' END AS o_kind,
+         nullif(g7, '') AS o_lang, nullif(g8, '') AS o_datatype
+  FROM parsed WHERE is_statement)
+"""
+
+READ_DUMP_SET_SQL = "WITH " + CURRENT_LINES_CTE + "SELECT lang, dataset, source_file, line_no, value FROM lines"
+
+KEEP_STATEMENT_LINES_SQL = "WITH " + CURRENT_LINES_CTE + \
+    "SELECT source_file, line_no, value FROM lines WHERE starts_with(value, '<')"
+
+FILTER_CORPUS_SQL = "WITH " + CURRENT_LINES_CTE + \
+    "SELECT source_file, line_no, value FROM lines WHERE strpos(value, 'http://kb.example.org/property/') = 0"
+
+PARSE_NTRIPLES_SQL = "WITH " + PARSED_CTE + \
+    "SELECT source_file, line_no, s, s_kind, p, o, o_kind, o_lang, o_datatype FROM triples"
+
+DISTINCT_RELATIONS_SQL = "WITH " + PARSED_CTE + "SELECT p, count(*)::BIGINT AS n FROM triples GROUP BY p"
+
+RESOURCE_TRIPLES_SQL = "WITH " + PARSED_CTE + \
+    "SELECT lang, dataset, s, p, o FROM triples WHERE s_kind = 'uri' AND o_kind = 'uri'"
+
+RELATION_FANOUT_REPORT_SQL = "WITH " + PARSED_CTE + """
+SELECT lang, p AS relation, count(*)::BIGINT AS freq, count(DISTINCT s)::BIGINT AS n_heads,
+       count(DISTINCT o)::BIGINT AS n_tails, count(*) / count(DISTINCT s) AS tph,
+       count(*) / count(DISTINCT o) AS hpt,
+       count(DISTINCT s) / (count(DISTINCT s) + count(DISTINCT o)) AS p_tail
+FROM triples
+WHERE starts_with(value, '<') AND s_kind = 'uri' AND o_kind = 'uri'
+GROUP BY lang, p
+"""

@@ -139,3 +139,42 @@ def evaluate_relation_prediction(spark: SparkSession, root: str, out_dir: str |
 
 
 
+
+
+# DuckDB reference SQL for relation prediction with the stored TransE vectors (L1).
+HITS_AT_K_SQL = r"""
+WITH dict_lines AS (
+  SELECT 'entity' AS kind, regexp_replace(value, '\r$', '') AS v FROM entity_lines
+  UNION ALL SELECT 'relation' AS kind, regexp_replace(value, '\r$', '') AS v FROM relation_lines),
+dict AS (
+  SELECT kind, regexp_extract(v, '^(.*?)([\t ]+)(-?[0-9]+)$', 1) AS term,
+         regexp_extract(v, '^(.*?)([\t ]+)(-?[0-9]+)$', 3)::BIGINT AS id
+  FROM dict_lines WHERE NOT regexp_matches(v, '^\s*[0-9]+\s*$') AND regexp_matches(v, '^(.*?)([\t ]+)(-?[0-9]+)$')),
+ent AS (SELECT term, min(id) AS id FROM dict WHERE kind = 'entity' GROUP BY term),
+rel AS (SELECT term, min(id) AS id FROM dict WHERE kind = 'relation' GROUP BY term),
+test AS (
+  SELECT eh.id AS h, rl.id AS r, et.id AS t
+  FROM test_names
+  JOIN ent eh ON eh.term = regexp_replace(test_names.head, '\r$', '')
+  JOIN ent et ON et.term = regexp_replace(test_names.tail, '\r$', '')
+  JOIN rel rl ON rl.term = regexp_replace(test_names.relation, '\r$', '')),
+scored AS (
+  SELECT test.h, test.r, test.t, c.relation_id AS cand,
+         list_sum(list_transform(range(1, len(hv.vec) + 1),
+                  lambda i: abs(hv.vec[i]::DOUBLE + c.vec[i]::DOUBLE - tv.vec[i]::DOUBLE))) AS score
+  FROM test
+  JOIN entity_vectors hv ON hv.entity_id = test.h
+  JOIN entity_vectors tv ON tv.entity_id = test.t
+  CROSS JOIN relation_vectors c),
+truth AS (SELECT h, r, t, score AS true_score FROM scored WHERE cand = r GROUP BY ALL),
+ranks AS (
+  SELECT truth.h, truth.r, truth.t,
+         1 + count(*) FILTER (WHERE s.score < truth.true_score OR (s.score = truth.true_score AND s.cand < truth.r))
+           AS rank
+  FROM truth JOIN scored s ON s.h = truth.h AND s.t = truth.t AND s.r = truth.r
+  GROUP BY truth.h, truth.r, truth.t),
+rows AS (SELECT test.h, test.r, test.t, ranks.rank FROM test JOIN ranks USING (h, r, t))
+SELECT 1 AS k, count(*)::BIGINT AS n_scored,
+       CASE WHEN count(*) > 0 THEN 100.0 * count(*) FILTER (WHERE rank <= 1) / count(*) END AS hits_pct
+FROM rows
+"""

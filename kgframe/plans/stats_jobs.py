@@ -42,3 +42,42 @@ def hub_entities(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
 
 def approx_relation_cardinality(spark: SparkSession, root: str) -> DataFrame:
     return stats.approx_relation_cardinality(training_rows(spark, root))
+
+
+# DuckDB reference SQL over the ``train_ids`` table, used to test the jobs above.
+ENTITY_FREQUENCY_SQL = """
+SELECT id, count(*)::BIGINT AS freq
+FROM (SELECT h AS id FROM train_ids UNION ALL SELECT t AS id FROM train_ids)
+GROUP BY id
+"""
+
+RELATION_FREQUENCY_SQL = """
+SELECT r, count(*)::BIGINT AS freq FROM train_ids GROUP BY r
+"""
+
+RELATION_CARDINALITY_SQL = """
+SELECT r, count(*)::BIGINT AS freq, count(DISTINCT h)::BIGINT AS n_heads, count(DISTINCT t)::BIGINT AS n_tails,
+       count(*) / count(DISTINCT h) AS tph, count(*) / count(DISTINCT t) AS hpt
+FROM train_ids GROUP BY r
+"""
+
+CORRUPTION_PROBABILITY_SQL = """
+SELECT r, count(DISTINCT h) / (count(DISTINCT h) + count(DISTINCT t)) AS p_tail FROM train_ids GROUP BY r
+"""
+
+KNOWN_TAILS_SQL = """
+SELECT h AS anchor, r, list_sort(list(DISTINCT t)) AS known FROM train_ids GROUP BY h, r
+"""
+
+KNOWN_HEADS_SQL = """
+SELECT t AS anchor, r, list_sort(list(DISTINCT h)) AS known FROM train_ids GROUP BY t, r
+"""
+
+HUB_ENTITIES_SQL = """
+WITH freq AS (
+  SELECT id, count(*)::BIGINT AS freq
+  FROM (SELECT h AS id FROM train_ids UNION ALL SELECT t AS id FROM train_ids) GROUP BY id)
+SELECT (row_number() OVER (ORDER BY freq DESC, id))::INTEGER AS position, id, freq,
+       freq / (2.0 * (SELECT count(*) FROM train_ids)) AS share
+FROM freq ORDER BY freq DESC, id LIMIT 20
+"""
