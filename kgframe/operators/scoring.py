@@ -67,12 +67,17 @@ def _relation_columns(models: Sequence[str]) -> list[str]:
 
 
 def attach_entities(rows: DataFrame, entities: DataFrame, columns: Sequence[str] = ("vec",),
-                    ends: Sequence[str] = ("h", "t")) -> DataFrame:
-    """Join entity vectors onto rows: ``<end>_<column>`` for each end; rows with a missing entity are dropped."""
+                    ends: Sequence[str] = ("h", "t"), broadcast: bool = False) -> DataFrame:
+    """Join entity vectors onto rows: ``<end>_<column>`` for each end; rows with a missing entity are dropped.
+
+    ``broadcast`` is for callers that know the entity table is small (its row
+    count and widths are fixed, as in a training loop); otherwise adaptive
+    execution picks the join from runtime sizes.
+    """
     out = rows
     for end in ends:
         side = entities.select(F.col("id").alias(end), *[F.col(c).alias(f"{end}_{c}") for c in columns])
-        out = out.join(side, end)
+        out = out.join(F.broadcast(side) if broadcast else side, end)
     return out
 
 
@@ -80,7 +85,7 @@ def attach_entities(rows: DataFrame, entities: DataFrame, columns: Sequence[str]
 
 
 def relation_blocks(relations: DataFrame, columns: Sequence[str], max_bytes: int = RELATION_BLOCK_BYTES,
-                    known_rows: int | None = None) -> list:
+                    known_rows: int | None = None, known_widths: dict[str, int] | None = None) -> list:
     """Broadcast the relation parameters in blocks of at most ``max_bytes``.
 
     The table's size is checked first (rows times summed widths); a table that
@@ -91,7 +96,10 @@ def relation_blocks(relations: DataFrame, columns: Sequence[str], max_bytes: int
     """
     spark = relations.sparkSession
     cols = list(columns)
-    if known_rows is not None:
+    if known_rows is not None and known_widths is not None:
+        widths = {c: known_widths[c] for c in cols}
+        widths["_n"] = known_rows
+    elif known_rows is not None:
         first = relations.select(*[F.size(c).alias(c) for c in cols]).first()
         widths = {c: (first[c] if first else 0) for c in cols}
         widths["_n"] = known_rows

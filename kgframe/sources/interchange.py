@@ -85,8 +85,12 @@ def write_id_triples(ids: DataFrame, path: str, order: str = "htr", header: bool
 
 
 def vector_text(col: str = "vec") -> F.Column:
-    """Space-separated entries; a float's string form reads back to the same float."""
-    return F.array_join(F.col(col).cast("array<string>"), " ")
+    """Space-separated entries, each the text of the value widened to double.
+
+    That text reads back exactly both as a double and as the original 32-bit
+    float.
+    """
+    return F.array_join(F.col(col).cast("array<double>").cast("array<string>"), " ")
 
 
 def write_vectors_text(vectors: DataFrame, path: str, id_col: str = "id", vec_col: str = "vec") -> DataFrame:
