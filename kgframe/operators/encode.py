@@ -30,9 +30,8 @@ def build_dictionaries(triples: DataFrame, by: Sequence[str] = ("lang",)) -> Dat
     is computed once however often it is joined.
     """
     by = list(by)
-    ents = rdf.entity_terms(triples, uri_only=True, by=by).select(*by, F.lit(ENTITY).alias("kind"), "term")
-    rels = rdf.relation_terms(triples, by=by).select(*by, F.lit(RELATION).alias("kind"), "term")
-    return dense_row_numbers(ents.unionByName(rels), [*by, "kind"], ["term"], "id").select(*by, "kind", "term", "id")
+    terms = rdf.dictionary_terms(triples, by)
+    return dense_row_numbers(terms, [*by, "kind"], ["term"], "id").select(*by, "kind", "term", "id")
 
 
 def encode_triples(triples: DataFrame, dictionaries: DataFrame, by: Sequence[str] = ("lang",),

@@ -31,7 +31,10 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     Triple columns are null unless the line is a statement.
     """
     parts = nt.statement_parts(F.col("value"))
-    with_parts = lines.withColumn("_parts", parts)
+    # Generating the parts (one element, so one row per line) keeps the optimizer
+    # from copying the regular expression into every filter and projection that
+    # reads it: the statement pattern runs once per line.
+    with_parts = lines.select("*", F.explode(F.array(parts)).alias("_parts"))
     kind = nt.line_kind(F.col("value"), F.col("_parts"))
     with_kind = with_parts.withColumn("line_kind", kind)
     is_stmt = F.col("line_kind") == nt.STATEMENT
@@ -101,15 +104,26 @@ def position_terms(triples: DataFrame, position: str = "s", uri_only: bool = Tru
 def entity_terms(triples: DataFrame, uri_only: bool = True, by: Sequence[str] = ()) -> DataFrame:
     """Distinct subject and object terms of the whole graph, with kind (and ``by`` columns).
 
-    Subjects and objects are projected separately and unioned, so each side's
-    partial aggregation removes repeats before the shuffle.
+    Both ends come from one pass over the triples (each row yields its subject
+    and its object), and partial aggregation removes repeats before the shuffle.
     """
-    subjects = triples.select(*by, F.col("s").alias("term"), F.col("s_kind").alias("kind"))
-    objects = triples.select(*by, F.col("o").alias("term"), F.col("o_kind").alias("kind"))
+    ends = F.array(F.struct(F.col("s").alias("term"), F.col("s_kind").alias("kind")),
+                   F.struct(F.col("o").alias("term"), F.col("o_kind").alias("kind")))
+    terms = triples.select(*by, F.inline(ends))
     if uri_only:
-        subjects = subjects.filter(F.col("kind") == nt.URI)
-        objects = objects.filter(F.col("kind") == nt.URI)
-    return subjects.union(objects).distinct()
+        terms = terms.filter(F.col("kind") == nt.URI)
+    return terms.distinct()
+
+
+def dictionary_terms(triples: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Distinct (*by, kind, term) of the entity (IRI subjects and objects) and relation dictionaries, in one pass."""
+    parts = F.array(
+        F.struct(F.lit("entity").alias("kind"), F.col("s").alias("term"), F.col("s_kind").alias("term_kind")),
+        F.struct(F.lit("entity").alias("kind"), F.col("o").alias("term"), F.col("o_kind").alias("term_kind")),
+        F.struct(F.lit("relation").alias("kind"), F.col("p").alias("term"), F.lit(nt.URI).alias("term_kind")),
+    )
+    terms = triples.select(*by, F.inline(parts))
+    return terms.filter(F.col("term_kind") == nt.URI).select(*by, "kind", "term").distinct()
 
 
 def relation_terms(triples: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -135,8 +135,12 @@ def distinct_relations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def language_dictionaries(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    """(statements starting with '<', their per-language dictionaries)."""
-    triples = statements(spark, root, starting_with_bracket=True)
+    """(statements starting with '<', their per-language dictionaries).
+
+    The parsed statements are materialized once: the dictionaries and the
+    encoding joins both read them.
+    """
+    triples = statements(spark, root, starting_with_bracket=True).checkpoint(eager=True)
     return triples, encode.build_dictionaries(triples, by=["lang"])
 
 
@@ -238,21 +242,22 @@ def language_summary(spark: SparkSession, root: str) -> DataFrame:
     no dictionary numbering or encoding joins are needed.
     """
     triples = statements(spark, root, starting_with_bracket=True)
-    ents = rdf.entity_terms(triples, uri_only=True, by=["lang"]).groupBy("lang").agg(
-        F.count(F.lit(1)).alias("n_entities"))
-    rels = triples.groupBy("lang").agg(F.count_distinct("p").alias("n_relations"))
-    res = rdf.resource_triples(triples)
-    enc = res.groupBy("lang").agg(
-        F.count(F.lit(1)).alias("n_triples"),
-        F.count_distinct("s", "p", "o").alias("n_distinct_triples"),
-        F.count_distinct("s").alias("_heads"),
+    # One pass: every statement yields its subject row (pos 0) and its object row (pos 1);
+    # statement-level counts read the pos-0 rows only.
+    ends = F.array(F.struct(F.col("s").alias("term"), F.col("s_kind").alias("kind")),
+                   F.struct(F.col("o").alias("term"), F.col("o_kind").alias("kind")))
+    rows = triples.select("lang", "s", "p", "o", "s_kind", "o_kind", F.posexplode(ends).alias("pos", "e"))
+    first = F.col("pos") == 0
+    res = first & (F.col("s_kind") == nt.URI) & (F.col("o_kind") == nt.URI)
+    agg = rows.groupBy("lang").agg(
+        F.count_distinct(F.when(F.col("e.kind") == nt.URI, F.col("e.term"))).alias("n_entities"),
+        F.count_distinct(F.when(first, F.col("p"))).alias("n_relations"),
+        F.sum(res.cast("long")).alias("n_triples"),
+        F.count_distinct(F.when(res, F.struct("s", "p", "o"))).alias("n_distinct_triples"),
+        F.count_distinct(F.when(res, F.col("s"))).alias("_heads"),
     )
-    # Each side holds one row per language.
-    out = ents.join(rels, "lang").join(enc, "lang", "left")
-    return out.select("lang", "n_entities", "n_relations",
-                      F.coalesce("n_triples", F.lit(0)).alias("n_triples"),
-                      F.coalesce("n_distinct_triples", F.lit(0)).alias("n_distinct_triples"),
-                      (F.col("n_entities") - F.coalesce("_heads", F.lit(0))).alias("n_sinks"))
+    return agg.select("lang", "n_entities", "n_relations", "n_triples", "n_distinct_triples",
+                      (F.col("n_entities") - F.col("_heads")).alias("n_sinks"))
 
 
 def approx_distinct_terms(spark: SparkSession, root: str) -> DataFrame:
@@ -309,10 +314,7 @@ FIRST_BATCH_CUTOFF = "2026-03-05 00:00:00"
 
 def dictionary_terms(triples: DataFrame) -> DataFrame:
     """(lang, kind, term) of the dictionaries built from ``triples``."""
-    ents = rdf.entity_terms(triples, uri_only=True, by=["lang"]).select("lang", F.lit(encode.ENTITY).alias("kind"),
-                                                                        "term")
-    rels = rdf.relation_terms(triples, by=["lang"]).select("lang", F.lit(encode.RELATION).alias("kind"), "term")
-    return ents.unionByName(rels)
+    return rdf.dictionary_terms(triples, ["lang"])
 
 
 def extend_dictionaries(existing: DataFrame, terms: DataFrame, batch: int) -> DataFrame:
