@@ -437,3 +437,65 @@ FROM triples
 WHERE starts_with(value, '<') AND s_kind = 'uri' AND o_kind = 'uri'
 GROUP BY lang, p
 """
+
+BUILD_DICTIONARIES_SQL = "WITH " + PARSED_CTE + r""",
+kept AS (SELECT * FROM triples WHERE starts_with(value, '<')),
+terms AS (
+  SELECT lang, 'entity' AS kind, s AS term FROM kept WHERE s_kind = 'uri'
+  UNION SELECT lang, 'entity', o FROM kept WHERE o_kind = 'uri'
+  UNION SELECT lang, 'relation', p FROM kept)
+SELECT lang, kind, term, (row_number() OVER (PARTITION BY lang, kind ORDER BY term) - 1)::BIGINT AS id FROM terms
+"""
+
+ENCODE_DUMP_SQL = "WITH " + PARSED_CTE + r""",
+kept AS (SELECT * FROM triples WHERE starts_with(value, '<')),
+terms AS (
+  SELECT lang, 'entity' AS kind, s AS term FROM kept WHERE s_kind = 'uri'
+  UNION SELECT lang, 'entity', o FROM kept WHERE o_kind = 'uri'
+  UNION SELECT lang, 'relation', p FROM kept),
+dict AS (SELECT lang, kind, term, row_number() OVER (PARTITION BY lang, kind ORDER BY term) - 1 AS id FROM terms)
+SELECT k.lang, k.dataset, eh.id::BIGINT AS h, rl.id::BIGINT AS r, et.id::BIGINT AS t
+FROM kept k
+JOIN dict eh ON eh.lang = k.lang AND eh.kind = 'entity' AND eh.term = k.s
+JOIN dict et ON et.lang = k.lang AND et.kind = 'entity' AND et.term = k.o
+JOIN dict rl ON rl.lang = k.lang AND rl.kind = 'relation' AND rl.term = k.p
+WHERE k.s_kind = 'uri' AND k.o_kind = 'uri'
+"""
+
+LANGUAGE_SUMMARY_SQL = "WITH " + PARSED_CTE + r""",
+kept AS (SELECT * FROM triples WHERE starts_with(value, '<')),
+ents AS (SELECT lang, count(*) AS n FROM (SELECT lang, s AS term FROM kept WHERE s_kind = 'uri'
+                                          UNION SELECT lang, o FROM kept WHERE o_kind = 'uri') GROUP BY lang),
+res AS (SELECT * FROM kept WHERE s_kind = 'uri' AND o_kind = 'uri')
+SELECT e.lang, e.n::BIGINT AS n_entities,
+       (SELECT count(DISTINCT p) FROM kept WHERE kept.lang = e.lang)::BIGINT AS n_relations,
+       (SELECT count(*) FROM res WHERE res.lang = e.lang)::BIGINT AS n_triples,
+       (SELECT count(*) FROM (SELECT DISTINCT s, p, o FROM res WHERE res.lang = e.lang))::BIGINT AS n_distinct_triples,
+       (e.n - (SELECT count(DISTINCT s) FROM res WHERE res.lang = e.lang))::BIGINT AS n_sinks
+FROM ents e
+"""
+
+DUMP_PROFILE_SQL = "WITH " + PARSED_CTE + r""",
+all_rows AS (
+  SELECT regexp_extract(source_file, '([^/]+)/[^/]*$', 1) AS lang,
+         split_part(regexp_extract(source_file, '[^/]*$', 0),
+                    '_' || regexp_extract(source_file, '([^/]+)/[^/]*$', 1) || '.', 1) AS dataset,
+         count(*) AS n
+  FROM rdf_lines GROUP BY ALL),
+kinds AS (
+  SELECT lang, dataset, value, is_statement AND strpos(value, chr(10)) = 0 AS st,
+         NOT (is_statement AND strpos(value, chr(10)) = 0)
+           AND (regexp_matches(regexp_replace(value, '\r$', ''), '^\s*$')
+                OR starts_with(regexp_replace(value, '\r$', ''), '#')) AS cm,
+         g3, g4, g5, g1
+  FROM parsed)
+SELECT k.lang, k.dataset, count(*)::BIGINT AS n_lines, count(*) FILTER (WHERE cm)::BIGINT AS n_comments,
+       count(*) FILTER (WHERE NOT st AND NOT cm)::BIGINT AS n_bad, count(*) FILTER (WHERE st)::BIGINT AS n_statements,
+       count(*) FILTER (WHERE st AND g5 = '' AND g4 = '')::BIGINT AS n_uri_objects,
+       count(*) FILTER (WHERE st AND g5 = '"')::BIGINT AS n_literal_objects,
+       count(*) FILTER (WHERE st AND (starts_with(g1, '_:') OR g4 <> ''))::BIGINT AS n_blank,
+       count(DISTINCT CASE WHEN st THEN regexp_replace(value, '\r$', '') END)::BIGINT AS n_distinct_statements,
+       (max(a.n) - count(*))::BIGINT AS n_relanded
+FROM kinds k JOIN all_rows a ON a.lang = k.lang AND a.dataset = k.dataset
+GROUP BY k.lang, k.dataset
+"""
