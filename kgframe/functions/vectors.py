@@ -89,10 +89,18 @@ def residual(model: str, h: np.ndarray, t: np.ndarray, rel: dict[str, np.ndarray
         return ((h - hn * n) + r) - (t - tn * n)
     if model == "transr":
         m = rel["matrix"]
-        mh = np.matmul(m, h[..., None])[..., 0]
-        mt = np.matmul(m, t[..., None])[..., 0]
+        if m.shape[0] == 1:
+            # Shared candidates: one matrix product of every row with every stacked matrix.
+            c, w = m.shape[1], m.shape[2]
+            stacked = m[0].reshape(c * w, w)
+            mh = (h[:, 0, :] @ stacked.T).reshape(h.shape[0], c, w)
+            mt = (t[:, 0, :] @ stacked.T).reshape(t.shape[0], c, w)
+            mr = np.einsum("cij,cj->ci", m[0], r[0])[None] if project_relation else None
+        else:
+            mh = np.einsum("bcij,bcj->bci", m, np.broadcast_to(h, m.shape[:-1]))
+            mt = np.einsum("bcij,bcj->bci", m, np.broadcast_to(t, m.shape[:-1]))
+            mr = np.einsum("bcij,bcj->bci", m, np.broadcast_to(r, m.shape[:-1])) if project_relation else None
         if project_relation:
-            mr = np.matmul(m, r[..., None])[..., 0]
             return (mh + mr) - mt
         return (mh + r) - mt
     if model == "transd":

@@ -44,7 +44,10 @@ def dense_row_numbers(df: DataFrame, group_cols: Sequence[str], order_cols: Sequ
     )
     per_part = tagged.groupBy("_pid", *group_cols).agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
     before = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    # At most (partitions + groups) rows; materialized so that every later use of
+    # the numbering reads it instead of recounting the tagged rows.
     offsets = per_part.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+    offsets = offsets.checkpoint(eager=True)
     joined = tagged.join(F.broadcast(offsets), ["_pid", *group_cols])
     return joined.withColumn(id_col, F.col("_offset") + F.col("_pos") - F.col("_first")).drop(
         "_pid", "_pos", "_first", "_offset")

@@ -140,7 +140,8 @@ def language_dictionaries(spark: SparkSession, root: str) -> tuple[DataFrame, Da
     The parsed statements are materialized once: the dictionaries and the
     encoding joins both read them.
     """
-    triples = statements(spark, root, starting_with_bracket=True).checkpoint(eager=True)
+    triples = statements(spark, root, starting_with_bracket=True).select("lang", "dataset", *nt.TRIPLE_COLUMNS)
+    triples = triples.checkpoint(eager=True)
     return triples, encode.build_dictionaries(triples, by=["lang"])
 
 

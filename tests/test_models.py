@@ -32,7 +32,7 @@ def test_scores(model, extra, hp, tp, l1, l2):
 
 
 def test_transr_paper_variant():
-    m = {"vec": R[:, None], "matrix": np.array([[[[1.0, 2.0], [0.0, 3.0]]]])[0]}
+    m = {"vec": R[:, None], "matrix": np.array([[[[1.0, 2.0], [0.0, 3.0]]]])}
     assert V.scores("transr", H[:, None], T[:, None], m, norm="l1", project_relation=False)[0, 0] == 5.0
     assert V.scores("transr", H[:, None], T[:, None], m, norm="l2sq", project_relation=False)[0, 0] == 17.0
 
