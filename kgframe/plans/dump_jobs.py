@@ -8,6 +8,7 @@ under a fresh run folder below ``spark.checkpoint.dir`` (or ``out_dir``).
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -309,8 +310,8 @@ def read_landed_triples(spark: SparkSession, table_root: str) -> DataFrame:
     return df.select(*LANDED_COLUMNS)
 
 
-# Landings up to this instant form the first dictionary batch.
-FIRST_BATCH_CUTOFF = "2026-03-05 00:00:00"
+# Landings before this instant (UTC) form the first dictionary batch.
+FIRST_BATCH_CUTOFF = datetime.datetime(2026, 3, 5, tzinfo=datetime.timezone.utc)
 
 
 def dictionary_terms(triples: DataFrame) -> DataFrame:
@@ -338,7 +339,7 @@ def incremental_dictionary_update(spark: SparkSession, root: str, out_dir: str |
     """Dictionaries of the first landings, then extended with terms first seen later."""
     out_dir = out_dir or new_run_dir(spark, "incremental_dictionary_update")
     landed = landed_lines(spark, root)
-    early = landed.filter(F.col("landed_at") < F.to_timestamp(F.lit(FIRST_BATCH_CUTOFF)))
+    early = landed.filter(F.col("landed_at") < F.lit(FIRST_BATCH_CUTOFF))
 
     def batch_terms(lines: DataFrame) -> DataFrame:
         cur = rdf.keep_statement_lines(with_path_tags(current_lines(lines)))
