@@ -380,7 +380,7 @@ def current_lines_merge(spark: SparkSession, root: str, table_root: str | None =
         "source_file", "line_no", "value", "landed_at")
 
 
-# DuckDB reference SQL over ``rdf_lines``, used to test the jobs above.  The
+# DuckDB SQL stating the same results, over ``rdf_lines``, used to test the jobs above.  The
 # statement pattern is the one the parser uses, without possessive quantifiers
 # (DuckDB's regular expressions never backtrack, so it needs none).
 CURRENT_LINES_CTE = r"""

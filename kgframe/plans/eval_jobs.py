@@ -141,7 +141,7 @@ def evaluate_relation_prediction(spark: SparkSession, root: str, out_dir: str |
 
 
 
-# DuckDB reference SQL for relation prediction with the stored TransE vectors (L1).
+# DuckDB SQL stating the same result, for relation prediction with the stored TransE vectors (L1).
 HITS_AT_K_SQL = r"""
 WITH dict_lines AS (
   SELECT 'entity' AS kind, regexp_replace(value, '\r$', '') AS v FROM entity_lines

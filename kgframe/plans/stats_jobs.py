@@ -44,7 +44,7 @@ def approx_relation_cardinality(spark: SparkSession, root: str) -> DataFrame:
     return stats.approx_relation_cardinality(training_rows(spark, root))
 
 
-# DuckDB reference SQL over the ``train_ids`` table, used to test the jobs above.
+# DuckDB SQL stating the same results, over the ``train_ids`` table, used to test the jobs above.
 ENTITY_FREQUENCY_SQL = """
 SELECT id, count(*)::BIGINT AS freq
 FROM (SELECT h AS id FROM train_ids UNION ALL SELECT t AS id FROM train_ids)

@@ -16,8 +16,8 @@ DUMP = [
     '<http://ex.org/a> <http://ex.org/age> "7"^^<http://www.w3.org/2001/XMLSchema#integer> .',
     "<http://ex.org/a> <http://ex.org/owns> _:n1 .",
     "_:n2 <http://ex.org/knows> <http://ex.org/e> .",
-    "<http://ex.org/c> <http://dbpedia.org/property/near> <http://ex.org/a> .",
-    "<http://ex.org/c> <http://de.dbpedia.org/property/nah> <http://ex.org/b> .",
+    "<http://ex.org/c> <http://kb.example.org/property/near> <http://ex.org/a> .",
+    "<http://ex.org/c> <http://de.kb.example.org/property/nah> <http://ex.org/b> .",
 ]
 
 
@@ -28,7 +28,7 @@ def lines(spark, values):
 def test_line_filters(spark):
     df = lines(spark, DUMP)
     assert rdf.keep_statement_lines(df).count() == 8
-    assert rdf.exclude_namespace(df, "http://dbpedia.org/property/").count() == 9
+    assert rdf.exclude_namespace(df, "http://kb.example.org/property/").count() == 9
 
 
 def test_kind_selections(spark):
@@ -55,9 +55,10 @@ def test_dictionaries_and_encoding(spark):
     ents = {r.term: r.id for r in dicts.filter("kind = 'entity'").collect()}
     rels = {r.term.rsplit("/", 1)[1]: r.id for r in dicts.filter("kind = 'relation'").collect()}
     assert ents == {"http://ex.org/a": 0, "http://ex.org/b": 1, "http://ex.org/c": 2, "http://ex.org/d": 3}
-    assert rels == {"near": 0, "nah": 1, "age": 2, "knows": 3, "label": 4, "owns": 5}
+    # Byte order of the predicate IRIs: the de. host sorts first, the kb. host last.
+    assert rels == {"nah": 0, "age": 1, "knows": 2, "label": 3, "owns": 4, "near": 5}
     encoded = sorted(tuple(r) for r in encode.encode_triples(kept, dicts, by=["lang"]).select("h", "r", "t").collect())
-    assert encoded == [(0, 3, 1), (0, 3, 1), (1, 3, 2), (2, 0, 0), (2, 1, 1)]
+    assert encoded == [(0, 2, 1), (0, 2, 1), (1, 2, 2), (2, 0, 1), (2, 5, 0)]
 
 
 def test_odd_lines(spark):
