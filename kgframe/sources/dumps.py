@@ -56,6 +56,33 @@ def read_dump_set(lines: DataFrame, langs: Sequence[str] | None = None,
     return current_lines(tagged).select("lang", "dataset", "source_file", "line_no", "value")
 
 
+def read_dump_files(spark: SparkSession, root: str, langs: Sequence[str] | None = None,
+                    datasets: Sequence[str] | None = None) -> DataFrame:
+    """Dump shards stored as ``<root>/<lang>/<dataset>_<lang>*`` text files (plain or compressed).
+
+    One glob covers every chosen language and dataset, so combinations without
+    a shard are skipped; rows are tagged with lang and dataset from the path.
+    Output: lang, dataset, source_file, value.
+    """
+    def alternatives(names):
+        return "*" if names is None else "{" + ",".join(names) + "}"
+
+    pattern = f"{root.rstrip('/')}/{alternatives(langs)}/{alternatives(datasets)}_*"
+    try:
+        lines = read_text_lines(spark, pattern)
+        lines.schema  # resolves the glob now, so that a pattern matching nothing is caught here
+    except Exception as err:  # Spark reports an unmatched glob as an analysis error
+        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+            raise
+        return spark.createDataFrame([], "lang string, dataset string, source_file string, value string")
+    tagged = with_path_tags(lines)
+    if langs is not None:
+        tagged = tagged.filter(F.col("lang").isin(list(langs)))
+    if datasets is not None:
+        tagged = tagged.filter(F.col("dataset").isin(list(datasets)))
+    return tagged.select("lang", "dataset", "source_file", "value")
+
+
 def read_text_lines(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:
     """Scan plain or compressed text shards as one line table (source_file, value)."""
     if isinstance(paths, str):

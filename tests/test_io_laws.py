@@ -117,3 +117,25 @@ def test_approx_counts_are_close(spark, data_dir):
     for r, e in exact.items():
         assert abs(est[r].est_heads - e.n_heads) <= max(0.05 * e.n_heads, 0 if e.n_heads <= 100 else 1)
         assert abs(est[r].est_tails - e.n_tails) <= max(0.05 * e.n_tails, 0 if e.n_tails <= 100 else 1)
+
+
+def test_dump_files_bzip2_round_trip(spark, scratch):
+    import bz2
+
+    from kgframe.sources.dumps import read_dump_files, read_text_lines, write_text_lines
+
+    # Made-up shards of two languages; the de/labels combination has no shard.
+    rows = {("en", "labels"): ["<http://x/a> <http://x/p> \"é\" .", "# c"],
+            ("fr", "links"): ["<http://x/b> <http://x/q> <http://x/c> ."]}
+    for (lang, dataset), values in rows.items():
+        os.makedirs(os.path.join(scratch, lang), exist_ok=True)
+        with bz2.open(os.path.join(scratch, lang, f"{dataset}_{lang}.ttl.bz2"), "wt", encoding="utf-8") as f:
+            f.write("\n".join(values) + "\n")
+    got = read_dump_files(spark, scratch, langs=["en", "fr", "de"], datasets=["labels", "links"])
+    want = sorted((lang, ds, v) for (lang, ds), vs in rows.items() for v in vs)
+    assert sorted((r.lang, r.dataset, r.value) for r in got.collect()) == want
+    assert read_dump_files(spark, scratch, langs=["de"]).count() == 0
+
+    out = os.path.join(scratch, "filtered")
+    write_text_lines(got.withColumn("line_no", F.lit(0)), out, compression="bzip2")
+    assert sorted(r.value for r in read_text_lines(spark, out).collect()) == sorted(v for *_, v in want)
