@@ -78,3 +78,14 @@ def test_batch_current_lines_agree(spark, scratch):
     again = dump_jobs.merge_landing(merged, lines)
     assert sorted(merged.collect()) == sorted(again.collect())
     assert merged.filter(F.col("source_file").contains("fr")).count() == 3
+
+
+def test_stateless_mode_gives_same_tables(spark, scratch):
+    source = landings(spark, scratch)
+    kept = os.path.join(scratch, "state")
+    appended = os.path.join(scratch, "append")
+    landing.run_dump_stream(spark, source, kept, NEEDLE, max_files_per_trigger=2)
+    landing.run_dump_stream(spark, source, appended, NEEDLE, max_files_per_trigger=1, keep_state=False)
+    assert sorted(landing.parsed_dump(spark, kept).collect()) == sorted(landing.parsed_dump(spark, appended).collect())
+    assert sorted(landing.predicate_counts(spark, kept).collect()) == sorted(
+        landing.predicate_counts(spark, appended).collect())
