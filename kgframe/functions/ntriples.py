@@ -82,6 +82,15 @@ def triple_columns(parts: Column) -> dict[str, Column]:
 TRIPLE_COLUMNS = ["s", "s_kind", "p", "o", "o_kind", "o_lang", "o_datatype"]
 
 
+def object_as_written(o: Column, o_kind: Column, o_lang: Column, o_datatype: Column) -> Column:
+    """The object term as it appears in the statement: a literal keeps its quotes and tag or datatype.
+
+    IRIs stay without brackets and blank nodes as ``_:label``, as in the triple columns.
+    """
+    suffix = F.coalesce(F.concat(F.lit("@"), o_lang), F.concat(F.lit("^^<"), o_datatype, F.lit(">")), F.lit(""))
+    return F.when(o_kind == LITERAL, F.concat(F.lit('"'), o, F.lit('"'), suffix)).otherwise(o)
+
+
 # N-Triples string escapes and the characters they stand for.
 SIMPLE_ESCAPES = {"t": "\t", "b": "\b", "n": "\n", "r": "\r", "f": "\f", '"': '"', "'": "'", "\\": "\\"}
 
