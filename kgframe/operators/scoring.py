@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kgframe.functions import vectors as V
+from kgframe.session import ensure_workers_import
 
 # Bytes of relation parameters one block may hold on every executor.
 RELATION_BLOCK_BYTES = 256 << 20
@@ -95,6 +96,7 @@ def relation_blocks(relations: DataFrame, columns: Sequence[str], max_bytes: int
     then read from one row instead of a scan.
     """
     spark = relations.sparkSession
+    ensure_workers_import(spark)
     cols = list(columns)
     if known_rows is not None and known_widths is not None:
         widths = {c: known_widths[c] for c in cols}

@@ -18,7 +18,7 @@ from kgframe.functions import ntriples as nt
 from kgframe.operators import encode, rdf
 from kgframe.operators.ids import dense_row_numbers
 from kgframe.operators.stats import sketch_estimate
-from kgframe.session import new_run_dir, path_join
+from kgframe.session import ensure_workers_import, new_run_dir, path_join
 from kgframe.sources import storage
 from kgframe.sources.dumps import current_lines, read_dump_set as _read_dump_set, with_path_tags, write_text_lines
 from kgframe.sources.tables import RDF_LINES, read_table
@@ -279,6 +279,7 @@ def approx_distinct_terms(spark: SparkSession, root: str) -> DataFrame:
 
 def decode_literals(spark: SparkSession, root: str) -> DataFrame:
     """Plain Unicode text of every literal object, with its language tag and datatype."""
+    ensure_workers_import(spark)
     lits = statements(spark, root).filter(F.col("o_kind") == nt.LITERAL)
     return lits.select("source_file", "line_no", nt.unescape_literal(F.col("o")).alias("text"), "o_lang",
                        "o_datatype")

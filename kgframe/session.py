@@ -85,3 +85,34 @@ def _join(root: str, *parts: str) -> str:
 def path_join(root: str, *parts: str) -> str:
     """Join path parts for local paths and URIs alike."""
     return _join(root, *parts)
+
+
+_SHIPPED: set[int] = set()
+
+
+def ensure_workers_import(spark: SparkSession) -> None:
+    """Make ``kgframe`` importable by Python workers of a local session.
+
+    Jobs with NumPy or pandas kernels run Python on the workers, which must
+    import this package.  On a cluster it is shipped with the application
+    (``--py-files`` or an installed package); a local session whose working
+    directory does not hold the package gets a zip of it through
+    ``addPyFile``, once per context.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    _SHIPPED.add(id(sc))
+    package = os.path.dirname(os.path.abspath(__file__))
+    if not sc.master.startswith("local") or os.path.abspath(os.getcwd()) == os.path.dirname(package):
+        return
+    archive = os.path.join(tempfile.mkdtemp(prefix="kgframe-py-"), "kgframe.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for folder, _, files in os.walk(package):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package)))
+    sc.addPyFile(archive)
