@@ -502,3 +502,20 @@ SELECT k.lang, k.dataset, count(*)::BIGINT AS n_lines, count(*) FILTER (WHERE cm
 FROM kinds k JOIN all_rows a ON a.lang = k.lang AND a.dataset = k.dataset
 GROUP BY k.lang, k.dataset
 """
+
+LITERAL_TRIPLES_SQL = "WITH " + PARSED_CTE + \
+    "SELECT lang, dataset, s, p, o, o_lang, o_datatype FROM triples WHERE s_kind = 'uri' AND o_kind = 'literal'"
+
+SELECT_BY_TERM_KIND_SQL = "WITH " + PARSED_CTE + \
+    "SELECT source_file, line_no, s, s_kind, p, o, o_kind FROM triples WHERE o_kind = 'literal'"
+
+POSITION_TERMS_SQL = "WITH " + PARSED_CTE + "SELECT s AS term, s_kind AS kind FROM triples WHERE s_kind = 'uri'"
+
+DISTINCT_ENTITIES_SQL = "WITH " + PARSED_CTE + """
+SELECT DISTINCT term, kind FROM (
+  SELECT s AS term, s_kind AS kind FROM triples UNION ALL SELECT o, o_kind FROM triples) WHERE kind = 'uri'
+"""
+
+BLANK_TRIPLES_SQL = "WITH " + PARSED_CTE + """
+SELECT DISTINCT s, s_kind, p, o, o_kind, o_lang, o_datatype FROM triples WHERE s_kind = 'blank' OR o_kind = 'blank'
+"""

@@ -141,9 +141,9 @@ def evaluate_relation_prediction(spark: SparkSession, root: str, out_dir: str |
 
 
 
-# DuckDB SQL stating the same result, for relation prediction with the stored TransE vectors (L1).
-HITS_AT_K_SQL = r"""
-WITH dict_lines AS (
+# DuckDB SQL stating the same results, for relation prediction with the stored TransE vectors (L1).
+RANKS_CTE = r"""
+dict_lines AS (
   SELECT 'entity' AS kind, regexp_replace(value, '\r$', '') AS v FROM entity_lines
   UNION ALL SELECT 'relation' AS kind, regexp_replace(value, '\r$', '') AS v FROM relation_lines),
 dict AS (
@@ -158,23 +158,52 @@ test AS (
   JOIN ent eh ON eh.term = regexp_replace(test_names.head, '\r$', '')
   JOIN ent et ON et.term = regexp_replace(test_names.tail, '\r$', '')
   JOIN rel rl ON rl.term = regexp_replace(test_names.relation, '\r$', '')),
+pairs AS (SELECT DISTINCT h, t FROM test),
 scored AS (
-  SELECT test.h, test.r, test.t, c.relation_id AS cand,
+  SELECT pairs.h, pairs.t, c.relation_id AS cand,
          list_sum(list_transform(range(1, len(hv.vec) + 1),
                   lambda i: abs(hv.vec[i]::DOUBLE + c.vec[i]::DOUBLE - tv.vec[i]::DOUBLE))) AS score
-  FROM test
-  JOIN entity_vectors hv ON hv.entity_id = test.h
-  JOIN entity_vectors tv ON tv.entity_id = test.t
+  FROM pairs
+  JOIN entity_vectors hv ON hv.entity_id = pairs.h
+  JOIN entity_vectors tv ON tv.entity_id = pairs.t
   CROSS JOIN relation_vectors c),
-truth AS (SELECT h, r, t, score AS true_score FROM scored WHERE cand = r GROUP BY ALL),
-ranks AS (
-  SELECT truth.h, truth.r, truth.t,
-         1 + count(*) FILTER (WHERE s.score < truth.true_score OR (s.score = truth.true_score AND s.cand < truth.r))
-           AS rank
-  FROM truth JOIN scored s ON s.h = truth.h AND s.t = truth.t AND s.r = truth.r
-  GROUP BY truth.h, truth.r, truth.t),
-rows AS (SELECT test.h, test.r, test.t, ranks.rank FROM test JOIN ranks USING (h, r, t))
+ordered AS (
+  SELECT *, row_number() OVER (PARTITION BY h, t ORDER BY score, cand) AS position FROM scored),
+rows AS (
+  SELECT test.h, test.r, test.t, o.position AS rank,
+         (SELECT cand FROM ordered f WHERE f.h = test.h AND f.t = test.t AND f.position = 1) AS predicted
+  FROM test JOIN ordered o ON o.h = test.h AND o.t = test.t AND o.cand = test.r)
+"""
+
+HITS_AT_K_SQL = "WITH " + RANKS_CTE + """
 SELECT 1 AS k, count(*)::BIGINT AS n_scored,
        CASE WHEN count(*) > 0 THEN 100.0 * count(*) FILTER (WHERE rank <= 1) / count(*) END AS hits_pct
 FROM rows
 """
+
+HIT_FLAGS_SQL = "WITH " + RANKS_CTE + """
+SELECT h, r, t, rank::BIGINT AS rank, (CASE WHEN rank <= 1 THEN 1 ELSE 0 END)::INTEGER AS hit FROM rows
+"""
+
+HITS_AT_K_CURVE_SQL = "WITH " + RANKS_CTE + """
+SELECT k::INTEGER AS k,
+       CASE WHEN (SELECT count(*) FROM rows) > 0
+            THEN 100.0 * (SELECT count(*) FROM rows WHERE rank <= k) / (SELECT count(*) FROM rows) END AS hits_pct
+FROM range(1, 11) AS ks(k)
+"""
+
+PER_RELATION_HITS_SQL = "WITH " + RANKS_CTE + """
+SELECT r, count(*)::BIGINT AS n, 100.0 * count(*) FILTER (WHERE rank <= 1) / count(*) AS hits_at_1,
+       100.0 * count(*) FILTER (WHERE rank <= 10) / count(*) AS hits_at_10
+FROM rows GROUP BY r
+"""
+
+RELATION_CONFUSION_SQL = "WITH " + RANKS_CTE + """
+SELECT r, predicted, count(*)::BIGINT AS n FROM rows GROUP BY r, predicted
+"""
+
+TOP_RELATIONS_SQL = "WITH " + RANKS_CTE + """
+SELECT h, t, position::INTEGER AS position, cand, score FROM ordered WHERE position <= 10
+"""
+
+SCORE_ALL_RELATIONS_SQL = "WITH " + RANKS_CTE + "SELECT h, t, cand, score FROM scored"
