@@ -139,3 +139,17 @@ def test_dump_files_bzip2_round_trip(spark, scratch):
     out = os.path.join(scratch, "filtered")
     write_text_lines(got.withColumn("line_no", F.lit(0)), out, compression="bzip2")
     assert sorted(r.value for r in read_text_lines(spark, out).collect()) == sorted(v for *_, v in want)
+
+
+def test_named_triples_and_headers_from_files(spark, scratch):
+    # Made-up test-set and id files: a short line, CR endings, a count header, a malformed id.
+    with open(os.path.join(scratch, "test.txt"), "w", encoding="utf-8") as f:
+        f.write("/k/a\t/k/b\t/r/x\r\n/k/c\n/k/d\t/k/e\t/r/y\n")
+    named = interchange.read_named_triples(spark, os.path.join(scratch, "test.txt")).collect()
+    assert sorted((r.head, r.tail, r.relation) for r in named) == sorted(
+        [("/k/a", "/k/b", "/r/x"), ("/k/c", None, None), ("/k/d", "/k/e", "/r/y")])
+    with open(os.path.join(scratch, "train2id.txt"), "w", encoding="utf-8") as f:
+        f.write("3\n0 1 2\n4 5 6\r\n7 x 8\n")
+    good, rejected = interchange.read_id_triples_text(spark, os.path.join(scratch, "train2id.txt"), "htr")
+    assert sorted(tuple(r) for r in good.collect()) == [(0, 2, 1), (4, 6, 5)]
+    assert rejected.count() == 1
