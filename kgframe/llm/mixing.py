@@ -6,9 +6,10 @@ gets a rate, the number of times it should be used, such that the expected
 tokens of each domain meet their target.  The rates are the nonnegative solution
 of a least-squares problem with one unknown per document::
 
-    sum over domains (tokens[k] - target[k])^2 / share[k]  +  keep * sum (rate - 1)^2
+    sum over domains (tokens[k] - target[k])^2 / weight[k]  +  keep * sum (rate - 1)^2
 
-found by projected gradient steps.  A step needs only the domain totals, one
+with rates of at most a few uses, as text that is repeated more often teaches little.  It is
+solved by projected gradient steps.  A step needs only the domain totals, one
 small aggregate over all documents; a task recomputes its documents' rates from
 the totals of the steps before, so nothing is kept per document between steps.
 """
@@ -33,10 +34,11 @@ class DomainModel(NamedTuple):
 
 
 class Mix(NamedTuple):
-    """Solved rates: the pull on each domain at every step, and how strongly rates are kept near 1."""
+    """Solved rates: the pull on each domain at every step, how strongly rates are kept near 1, and the highest rate."""
 
     pulls: np.ndarray
     keep: float
+    most: float
 
 
 def posteriors(model: DomainModel, x: Features) -> np.ndarray:
@@ -70,7 +72,7 @@ def replay_rates(memberships: np.ndarray, mix: Mix) -> np.ndarray:
     """Rates of documents with these memberships after all steps of a mix."""
     rates = np.ones(len(memberships))
     for pull in mix.pulls:
-        rates = np.maximum(0, rates - (memberships @ pull + mix.keep * (rates - 1)) / (1 + mix.keep))
+        rates = np.clip(rates - (memberships @ pull + mix.keep * (rates - 1)) / (1 + mix.keep), 0, mix.most)
     return rates
 
 
@@ -90,10 +92,12 @@ def memberships(model: DomainModel, text: Column | str) -> Column:
     return judge(text)
 
 
-def solve_rates(judged: DataFrame, targets: list[float], steps: int = 40, keep: float = 0.01) -> Mix:
+def solve_rates(judged: DataFrame, targets: list[float], steps: int = 40, keep: float = 0.01,
+                most: float = 4.0) -> Mix:
     """Find the mix for documents with ``tokens`` and ``membership``; targets are shares of all tokens.
 
-    A domain without tokens cannot meet its target and does not pull.  A table without tokens gives rates of 1.
+    A domain with too few tokens stays below its target when its documents are used ``most`` times.  A
+    table without tokens gives rates of 1.
     """
     ensure_workers_import(judged.sparkSession)
     shares = np.array(targets, dtype=float) / sum(targets)
@@ -111,16 +115,16 @@ def solve_rates(judged: DataFrame, targets: list[float], steps: int = 40, keep:
         found = {r.domain: r.total for r in sums.groupBy("domain").agg(F.sum("tokens").alias("total")).collect()}
         return np.array([found.get(k, 0.0) for k in range(n)])
 
-    mix = Mix(np.zeros((0, n)), keep)
+    mix = Mix(np.zeros((0, n)), keep, most)
     natural = totals(mix)
     if not natural.sum():
         return mix
-    now, share = natural, np.maximum(natural / natural.sum(), 1e-9)
+    now, weight = natural, np.maximum(np.maximum(natural / natural.sum(), shares), 1e-9)
     for _ in range(steps):
         off = now / natural.sum() - shares
-        if np.abs(off[natural > 0]).max() < 1e-4:
+        if np.abs(off).max() < 1e-4:
             break
-        mix = Mix(np.vstack([mix.pulls, np.where(natural > 0, off / share, 0)]), keep)
+        mix = Mix(np.vstack([mix.pulls, off / weight]), keep, most)
         now = totals(mix)
     return mix
 
