@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kgframe.llm.components import connected_components
-from kgframe.llm.text_arrays import expand, hashed_words, mix
+from kgframe.llm.text_arrays import bounded, expand, hashed_words, mix
 from kgframe.session import ensure_workers_import, new_run_dir
 
 _ODD = np.random.default_rng(5).integers(0, 1 << 63, 4096, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -148,7 +148,7 @@ def similarity_classes(docs: DataFrame, words: int = 5, threshold: float = 0.8,
     length = prefix_length(threshold, recall, trees, longest)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in bounded(batches, 1):
             hashes, counts = shingle_sets(batch.column(1), words)
             some = np.flatnonzero(counts)
             values = _signatures(hashes, counts[some], trees * length)

@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kgframe.llm.text_arrays import mix
+from kgframe.llm.text_arrays import bounded, mix
 from kgframe.llm.tokens import load_encoder
 from kgframe.session import ensure_workers_import
 
@@ -67,7 +67,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, length: in
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, seen = load_encoder(tokenizer_path), TaskContext.get().partitionId() << 40
-        for batch in batches:
+        for batch in bounded(batches, 1):
             ids, counts = encoder.encode_column(batch.column(1), end_id, spaces)
             pieces = -(-counts // length)
             row = np.repeat(np.arange(len(counts)), pieces)

@@ -30,6 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kgframe.llm.text_arrays import bounded
 from kgframe.llm.tokens import load_encoder
 from kgframe.session import ensure_workers_import, path_join
 
@@ -85,7 +86,7 @@ def write_token_records(docs: DataFrame, folder: str, tokenizer_path: str, end_i
         encoder, shard, out = load_encoder(tokenizer_path), TaskContext.get().partitionId(), None
         wide = max(encoder.tokenizer.get_vocab_size(), end_id + 1) > 1 << 16
         path, offset, before = f"{root}/shard-{shard:06d}-{uuid.uuid4().hex}.rec", 0, 0
-        for batch in batches:
+        for batch in bounded(batches, 1):
             if out is None:
                 store.create_dir(root, recursive=True)
                 out = store.open_output_stream(path)

@@ -11,6 +11,7 @@ form feed and carriage return.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -65,6 +66,18 @@ def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return raw[offs[0]:offs[-1]], offs - offs[0]
 
 
+def bounded(batches: Iterator[pa.RecordBatch], column: int, most_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that the texts of each hold at most ``most_bytes``, or one text; working memory follows."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
+        first = 0
+        while first < len(ends):
+            before = ends[first - 1] if first else 0
+            last = max(first + 1, int(np.searchsorted(ends, before + most_bytes, side="right")))
+            yield batch.slice(first, last - first)
+            first = last
+
+
 def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     size = max(_SLAB, 1 << int(n).bit_length())
     if size not in _powers:
