@@ -94,7 +94,8 @@ PAGE_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example
 
 def judged_pages(spark: SparkSession, root: str) -> DataFrame:
     """Allow or block every crawled page by its URL."""
-    rules = spark.createDataFrame(PAGE_RULES, "host string, path string, verdict string")
+    rules = spark.range(1).select(F.inline(F.array(*(
+        F.struct(F.lit(h).alias("host"), F.lit(p).alias("path"), F.lit(v).alias("verdict")) for h, p, v in PAGE_RULES))))
     pages = read_table(spark, root, "pages").select("page_id", "url")
     return url_rules.judge_urls(pages, rules).select("page_id", "host", "path", "rule", "verdict")
 
