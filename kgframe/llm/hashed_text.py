@@ -7,7 +7,7 @@ count, so that one telling word weighs the same in a long text.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kgframe.llm.text_arrays import find_words, hash_spans, mix, text_bytes
+from kgframe.llm.text_arrays import bounded, find_words, hash_spans, mix, text_bytes, text_parts
 from kgframe.session import ensure_workers_import
 
 BITS = 18
@@ -50,6 +50,15 @@ def text_features(column: pa.Array) -> Features:
     return Features(bounds, (keys % size).astype(np.int32), np.log1p(found).astype(np.float32), counts)
 
 
+def judge_texts(texts: pa.Array, judge: Callable[[Features], np.ndarray], width: int) -> tuple[np.ndarray, np.ndarray]:
+    """What ``judge`` makes of the features of every text, ``width`` values each, and the texts' numbers of words."""
+    values, words = np.zeros((len(texts), width)), np.zeros(len(texts), dtype=np.int64)
+    for first, rows in text_parts(texts):
+        x = text_features(texts.slice(first, rows))
+        values[first:first + rows], words[first:first + rows] = judge(x), x.words
+    return values, words
+
+
 def row_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Sums of ``values`` between neighbouring bounds, along the first axis."""
     sums = np.zeros((len(values) + 1, *values.shape[1:]))
@@ -69,7 +78,7 @@ def labelled_features(docs: DataFrame, labelled: DataFrame, label_col: str, max_
     texts = docs.select(F.col(id_col).cast("long").alias("_id"), F.col(text_col).alias("_text"))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in bounded(batches, 1):
             x = text_features(batch.column(1))
             rows = list(zip(x.bounds[:-1].tolist(), x.bounds[1:].tolist()))
             yield pa.record_batch({

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kgframe.llm.hashed_text import BITS, Adam, Features, labelled_features, row_sums, text_features
+from kgframe.llm.hashed_text import BITS, Adam, Features, judge_texts, labelled_features, row_sums
 from kgframe.session import ensure_workers_import, new_run_dir
 
 
@@ -82,11 +82,10 @@ def memberships(model: DomainModel, text: Column | str) -> Column:
 
     @F.arrow_udf("tokens long, membership array<double>")
     def judge(texts: pa.Array) -> pa.Array:
-        x = text_features(texts)
-        p = posteriors(kept, x)
+        p, words = judge_texts(texts, lambda x: posteriors(kept, x), len(kept.bias))
         bounds = np.arange(len(p) + 1, dtype=np.int32) * p.shape[1]
         return pa.StructArray.from_arrays(
-            [pa.array(x.words), pa.ListArray.from_arrays(pa.array(bounds), pa.array(p.ravel()))],
+            [pa.array(words), pa.ListArray.from_arrays(pa.array(bounds), pa.array(p.ravel()))],
             ["tokens", "membership"])
 
     return judge(text)

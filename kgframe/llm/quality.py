@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kgframe.llm.hashed_text import BITS, Adam, Features, labelled_features, row_sums, text_features
+from kgframe.llm.hashed_text import BITS, Adam, Features, judge_texts, labelled_features, row_sums
 
 
 class OrdinalModel(NamedTuple):
@@ -81,7 +81,7 @@ def quality(model: OrdinalModel, text: Column | str, wanted: int) -> Column:
 
     @F.arrow_udf("expected_grade double, p_wanted double")
     def grade(texts: pa.Array) -> pa.Array:
-        tails = tail_probabilities(kept, text_features(texts))
+        tails, _ = judge_texts(texts, lambda x: tail_probabilities(kept, x), len(kept.thresholds))
         return pa.StructArray.from_arrays([pa.array(tails.sum(axis=1)), pa.array(tails[:, wanted - 1].copy())],
                                           ["expected_grade", "p_wanted"])
 

@@ -66,16 +66,22 @@ def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return raw[offs[0]:offs[-1]], offs - offs[0]
 
 
-def bounded(batches: Iterator[pa.RecordBatch], column: int, most_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that the texts of each hold at most ``most_bytes``, or one text; working memory follows."""
+def text_parts(column: pa.Array, most_bytes: int = 8 << 20) -> Iterator[tuple[int, int]]:
+    """First row and number of rows of parts that hold at most ``most_bytes`` of text, or one text."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False))
+    first = 0
+    while first < len(ends):
+        before = ends[first - 1] if first else 0
+        last = max(first + 1, int(np.searchsorted(ends, before + most_bytes, side="right")))
+        yield first, last - first
+        first = last
+
+
+def bounded(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[pa.RecordBatch]:
+    """Cut batches into parts with little text each, as the memory that work on texts takes follows their length."""
     for batch in batches:
-        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
-        first = 0
-        while first < len(ends):
-            before = ends[first - 1] if first else 0
-            last = max(first + 1, int(np.searchsorted(ends, before + most_bytes, side="right")))
-            yield batch.slice(first, last - first)
-            first = last
+        for first, rows in text_parts(batch.column(column)):
+            yield batch.slice(first, rows)
 
 
 def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:

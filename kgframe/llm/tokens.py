@@ -25,7 +25,7 @@ from kgframe.llm.text_arrays import expand, find_words, hash_spans, text_bytes
 RARE_SPACE = r"\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200B}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}"
 
 #: A worker forgets the words that it has encoded when it knows more than this many.
-KNOWN_WORDS = 3_000_000
+KNOWN_WORDS = 1_000_000
 
 
 class WordEncoder:
