@@ -60,9 +60,9 @@ def judge_texts(texts: pa.Array, judge: Callable[[Features], np.ndarray], width:
 
 
 def row_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Sums of ``values`` between neighbouring bounds, along the first axis."""
-    sums = np.zeros((len(values) + 1, *values.shape[1:]))
-    np.cumsum(values, axis=0, out=sums[1:])
+    """Sums of ``values`` between neighbouring bounds."""
+    sums = np.zeros(len(values) + 1)
+    np.cumsum(values, out=sums[1:])
     return sums[bounds[1:]] - sums[bounds[:-1]]
 
 

@@ -43,7 +43,7 @@ class Mix(NamedTuple):
 
 def posteriors(model: DomainModel, x: Features) -> np.ndarray:
     """P(domain) of every text, a row each."""
-    scores = row_sums(model.weights[x.columns] * x.values[:, None], x.bounds) + model.bias
+    scores = np.stack([row_sums(w[x.columns] * x.values, x.bounds) for w in model.weights.T], axis=1) + model.bias
     scores = np.exp(scores - scores.max(axis=1, keepdims=True))
     return scores / scores.sum(axis=1, keepdims=True)
 
