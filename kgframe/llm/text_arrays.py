@@ -66,7 +66,7 @@ def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return raw[offs[0]:offs[-1]], offs - offs[0]
 
 
-def text_parts(column: pa.Array, most_bytes: int = 8 << 20) -> Iterator[tuple[int, int]]:
+def text_parts(column: pa.Array, most_bytes: int = 2 << 20) -> Iterator[tuple[int, int]]:
     """First row and number of rows of parts that hold at most ``most_bytes`` of text, or one text."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False))
     first = 0
