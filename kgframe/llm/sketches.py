@@ -42,7 +42,7 @@ def merge(a: Column | str, b: Column | str, share: float = 0.125) -> Column:
     """The sketch of two texts together (without the shingles that would cross from one to the other)."""
     below = int(-(1 << 63) + share * (1 << 64))
     both = F.sort_array(F.array_union(a, b))
-    return F.when(both[0] < F.lit(below), F.filter(both, lambda x: x < F.lit(below))).otherwise(F.slice(both, 1, 1))
+    return F.when(F.get(both, F.lit(0)) < F.lit(below), F.filter(both, lambda x: x < F.lit(below))).otherwise(F.slice(both, 1, 1))
 
 
 def likeness(a: Column | str, b: Column | str) -> Column:
