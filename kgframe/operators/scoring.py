@@ -315,6 +315,7 @@ def _rank_in_blocks(rows: DataFrame, truth: dict, blocks: list, models: list, no
                     s = V.scores(m, h, t, _model_params(arrays, m), hp, tp, norm, project_relation)
                     s = np.where(np.isnan(s), np.inf, s)
                     true = _col(batch, f"true_{m}").to_numpy(zero_copy_only=False).astype(float)[:, None]
+                    true = np.where(np.isnan(true), np.inf, true)  # as in the candidates' scores
                     lower = (s < true) | ((s == true) & (ids[None, :] < r[:, None]))
                     best = np.lexsort((np.broadcast_to(ids, s.shape), s), axis=1)[:, 0]
                     out += [pa.array(lower.sum(axis=1).astype(np.int64)), pa.array(s[np.arange(len(r)), best]),

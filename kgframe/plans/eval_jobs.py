@@ -82,6 +82,18 @@ def hits_at_k_curve(spark: SparkSession, root: str, max_k: int = 10) -> DataFram
     return stacked.select("s.k", F.when(F.col("_n") > 0, 100.0 * F.col("s.hits") / F.col("_n")).alias("hits_pct"))
 
 
+def mean_rank_mrr(spark: SparkSession, root: str) -> DataFrame:
+    """One row: scored test rows, mean rank and mean reciprocal rank of the true relation (null without rows)."""
+    return mean_ranks(ranks(spark, root))
+
+
+def mean_ranks(ranked: DataFrame, model: str = "transe") -> DataFrame:
+    """Mean rank and mean reciprocal rank over ranks with multiplicity ``n``."""
+    rank, n = F.col(f"rank_{model}"), F.sum("n")
+    return ranked.agg(F.coalesce(n, F.lit(0)).cast("long").alias("n_scored"), (F.sum(rank * F.col("n")) / n).alias("mean_rank"),
+                      (F.sum(F.col("n") / rank) / n).alias("mrr"))
+
+
 def per_relation_hits(spark: SparkSession, root: str) -> DataFrame:
     """Per true relation: test rows, Hits@1 and Hits@10 in percent."""
     ranked = ranks(spark, root)

@@ -78,7 +78,8 @@ def committed_meta(spark: SparkSession, folder: str) -> dict | None:
 
 def new_snapshot_name() -> str:
     """Folder name that sorts by creation time and never collides."""
-    return f"snapshot={time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{time.time_ns() % 10**9:09d}-{uuid.uuid4().hex[:8]}"
+    seconds, rest = divmod(time.time_ns(), 10**9)
+    return f"snapshot={time.strftime('%Y%m%dT%H%M%S', time.gmtime(seconds))}-{rest:09d}-{uuid.uuid4().hex[:8]}"
 
 
 def write_snapshot(df: DataFrame, root: str, partition_by: tuple[str, ...] = (), fmt: str = "parquet",

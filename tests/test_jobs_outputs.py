@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from kgframe.plans import dictionary_jobs, dump_jobs, model_jobs
+from kgframe.plans import dictionary_jobs, dump_jobs, eval_jobs, model_jobs
 from kgframe.sources import storage
 from kgframe.sources.tables import read_table
 
@@ -75,3 +75,19 @@ def test_quarantine_holds_every_bad_line(spark, data_dir, scratch):
     classified = dump_jobs.classified_current(spark, small(data_dir))
     assert bad.count() == classified.filter("line_kind = 'bad'").count()
     assert bad.filter(F.col("reason").isNull()).count() == 0
+
+
+def test_decoding_keeps_rows_with_unknown_ids(spark, data_dir, scratch):
+    for name in ("entity_lines", "relation_lines"):
+        read_table(spark, small(data_dir), name).write.parquet(f"{scratch}/{name}.parquet")
+    ids = spark.createDataFrame([(0, 1, 0), (-1, 1, 0), (0, 1, 10**9)], "h long, t long, r long")
+    ids.write.parquet(f"{scratch}/train_ids.parquet")
+    rows = dictionary_jobs.decode_triples(spark, scratch).collect()
+    assert sorted((r.head is None, r.tail is None, r.relation is None) for r in rows) == [
+        (False, False, False), (False, False, True), (True, False, False)]
+
+
+def test_mean_ranks_weigh_repeated_rows(spark):
+    ranked = spark.createDataFrame([(1, 3), (4, 1)], "rank_transe long, n long")
+    assert tuple(eval_jobs.mean_ranks(ranked).first()) == (4, 7 / 4, 3.25 / 4)
+    assert tuple(eval_jobs.mean_ranks(ranked.limit(0)).first()) == (0, None, None)

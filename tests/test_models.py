@@ -150,3 +150,20 @@ def test_ranking_in_blocks_equals_single_block(spark, monkeypatch):
     many = {(r.h, r.r, r.t): (r.rank_transe, r.pred_transe) for r in scoring.rank_true_relations(test, model)
             .collect()}
     assert one == many
+
+
+def test_null_scores_rank_last_whatever_the_number_of_blocks(spark, monkeypatch):
+    rng = np.random.default_rng(2)
+    ents = spark.createDataFrame([(i, rng.normal(size=4).tolist()) for i in range(6)], "id long, vec array<double>")
+    rels = spark.createDataFrame([(i, rng.normal(size=4).tolist(), [0.0] * 4 if i == 3 else rng.normal(size=4).tolist())
+                                  for i in range(7)], "id long, vec array<double>, normal array<double>")
+    test = spark.createDataFrame([(h, r, 5, 1) for h in range(3) for r in (2, 3)], "h long, r long, t long, n long")
+
+    def ranks():
+        found = scoring.rank_true_relations(test, scoring.Model(ents, rels), ["transh"]).collect()
+        return {(r.h, r.r): (r.rank_transh, r.pred_transh) for r in found}
+
+    one, original = ranks(), scoring.relation_blocks
+    assert all(rank == 7 for (_, r), (rank, _) in one.items() if r == 3)  # a normal of length zero has no score
+    monkeypatch.setattr(scoring, "relation_blocks", lambda r, c, max_bytes=0, known_rows=None: original(r, c, 200))
+    assert ranks() == one
