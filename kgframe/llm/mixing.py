@@ -142,6 +142,17 @@ def rate(membership: Column | str, mix: Mix) -> Column:
     return replay(membership)
 
 
+def text_rate(model: DomainModel, mix: Mix, text: Column | str) -> Column:
+    """The rate of a text, judged and replayed in one Python worker."""
+    kept, steps = model, mix
+
+    @F.arrow_udf("double")
+    def judge(texts: pa.Array) -> pa.Array:
+        return pa.array(judge_texts(texts, lambda x: replay_rates(posteriors(kept, x), steps)[:, None], 1)[0][:, 0].copy())
+
+    return judge(text)
+
+
 def mixing_rates(docs: DataFrame, model: DomainModel, targets: list[float]) -> tuple[DataFrame, Mix]:
     """Every document's ``doc_id``, ``tokens``, ``membership`` and ``rate``, and the mix that gives them.
 
@@ -162,5 +173,5 @@ def use_at_rate(docs: DataFrame, model: DomainModel, mix: Mix, seed: int = 0) ->
     document, so a rerun gives the same rows.  Columns stay as they are.
     """
     draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(1 << 30)) / float(1 << 30)
-    times = F.floor(rate(memberships(model, "text")["membership"], mix) + draw).cast("int")
+    times = F.floor(text_rate(model, mix, "text") + draw).cast("int")
     return (docs.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), times))).drop("_copy"))
