@@ -15,8 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kgframe.llm.text_arrays import bounded, find_words, hash_spans, mix, text_bytes, text_parts
-from kgframe.session import ensure_workers_import
+from kgframe.llm.text_arrays import bounded, find_words, hash_spans, mix, prepare_workers, text_bytes, text_parts
 
 BITS = 18
 _REPEATS = 1
@@ -72,7 +71,7 @@ def labelled_features(docs: DataFrame, labelled: DataFrame, label_col: str, max_
 
     The bound makes what the driver gathers and what is broadcast independent of the corpus.
     """
-    ensure_workers_import(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     sample = (labelled.select(F.col(id_col).cast("long").alias("_id"), F.col(label_col).cast("int").alias("_label"))
               .dropna().orderBy(F.xxhash64("_id"), "_id", "_label").limit(max_rows))
     texts = docs.select(F.col(id_col).cast("long").alias("_id"), F.col(text_col).alias("_text"))

@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kgframe.llm.components import connected_components
-from kgframe.llm.text_arrays import bounded, expand, hashed_words, mix
-from kgframe.session import ensure_workers_import, new_run_dir
+from kgframe.llm.text_arrays import bounded, expand, hashed_words, mix, prepare_workers
+from kgframe.session import new_run_dir
 
 _ODD = np.random.default_rng(5).integers(0, 1 << 63, 4096, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _TASK_WORDS = 1 << 15
@@ -144,7 +144,7 @@ def similarity_classes(docs: DataFrame, words: int = 5, threshold: float = 0.8,
     gives no rows.  Texts are told apart by a 64-bit hash of their n-grams.
     """
     spark = docs.sparkSession
-    ensure_workers_import(spark)
+    prepare_workers(spark)
     length = prefix_length(threshold, recall, trees, longest)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

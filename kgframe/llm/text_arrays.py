@@ -17,6 +17,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
+
+from kgframe.session import ensure_workers_import
+
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _U = np.uint64
 _BASE = 0x9E3779B97F4A7C15 | 1
@@ -32,6 +37,17 @@ _LOWER_CODES[65:91] = _CODES[97:123]
 _powers: dict[int, np.ndarray] = {}
 
 
+def prepare_workers(spark: SparkSession, batch_bytes: str = "4m") -> None:
+    """Let Python workers import this package, and send them little text at a time.
+
+    Spark's limit of 10,000 rows a batch is made for short rows; of documents it is tens of megabytes,
+    held by the executor and its worker alike.  A session that has a limit of its own keeps it.
+    """
+    ensure_workers_import(spark)
+    if spark.conf.get(BATCH_BYTES, None) is None:
+        spark.conf.set(BATCH_BYTES, batch_bytes)
+
+
 class Words(NamedTuple):
     """Words of a text column in order: ``hashes``, byte ``starts`` and ``ends``, and ``counts`` per text."""
 
