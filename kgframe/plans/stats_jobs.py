@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kgframe.operators import stats
+from kgframe.operators import leakage, stats
 from kgframe.sources.tables import read_table
 
 
@@ -44,6 +44,11 @@ def approx_relation_cardinality(spark: SparkSession, root: str) -> DataFrame:
     return stats.approx_relation_cardinality(training_rows(spark, root))
 
 
+def relation_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Relations that repeat or reverse one another, which makes link prediction look easier than it is."""
+    return leakage.relation_overlap(training_rows(spark, root))
+
+
 # DuckDB SQL stating the same results, over the ``train_ids`` table, used to test the jobs above.
 ENTITY_FREQUENCY_SQL = """
 SELECT id, count(*)::BIGINT AS freq
@@ -81,3 +86,15 @@ SELECT (row_number() OVER (ORDER BY freq DESC, id))::INTEGER AS position, id, fr
        freq / (2.0 * (SELECT count(*) FROM train_ids)) AS share
 FROM freq ORDER BY freq DESC, id LIMIT 20
 """
+
+RELATION_OVERLAP_SQL = """
+WITH links AS (SELECT DISTINCT h, r, t FROM train_ids WHERE h <> t),
+sizes AS (SELECT r, count(*) AS n FROM links GROUP BY r),
+same AS (SELECT a.r AS r1, b.r AS r2, count(*) AS n FROM links a JOIN links b ON a.h = b.h AND a.t = b.t AND a.r <= b.r
+         GROUP BY ALL),
+reversed AS (SELECT a.r AS r1, b.r AS r2, count(*) AS n FROM links a JOIN links b ON a.h = b.t AND a.t = b.h AND a.r <= b.r
+             GROUP BY ALL)
+SELECT r1, r2, x.n AS n1, y.n AS n2, coalesce(same.n, 0) AS n_same, coalesce(reversed.n, 0) AS n_reversed
+FROM same FULL JOIN reversed USING (r1, r2) JOIN sizes x ON x.r = r1 JOIN sizes y ON y.r = r2
+WHERE r1 <> r2 OR reversed.n > 0
+"""
