@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kgframe.functions import ntriples as nt
 from kgframe.operators import encode, rdf
@@ -286,6 +287,8 @@ def decode_literals(spark: SparkSession, root: str) -> DataFrame:
 
 
 LANDED_COLUMNS = ["lang", "dataset", "source_file", "line_no", *nt.TRIPLE_COLUMNS]
+# Stated, as Spark would take a folder named by digits for a number.
+LANDED_SCHEMA = T.StructType([T.StructField(c, T.LongType() if c == "line_no" else T.StringType()) for c in LANDED_COLUMNS])
 
 
 def land_triples(spark: SparkSession, root: str, table_root: str | None = None) -> DataFrame:
@@ -299,13 +302,15 @@ def land_triples(spark: SparkSession, root: str, table_root: str | None = None)
     table_root = table_root or new_run_dir(spark, "land_triples")
     classified = classified_current(spark, root).checkpoint(eager=True)
     good = classified.filter(F.col("line_kind") == nt.STATEMENT).select(*LANDED_COLUMNS)
+    # Adaptive execution merges small folders' rows and splits large ones, so tasks do not each write to every folder.
+    good = good.hint("rebalance", "lang", "dataset")
     storage.write_snapshot(good, path_join(table_root, "triples"), partition_by=("lang", "dataset"))
     storage.write_snapshot(bad_lines(classified), path_join(table_root, "quarantine"))
     return read_landed_triples(spark, table_root)
 
 
 def read_landed_triples(spark: SparkSession, table_root: str) -> DataFrame:
-    df = storage.read_latest_snapshot(spark, path_join(table_root, "triples"))
+    df = storage.read_latest_snapshot(spark, path_join(table_root, "triples"), LANDED_SCHEMA)
     if df is None:
         raise FileNotFoundError(f"no committed triple snapshot under {table_root}")
     return df.select(*LANDED_COLUMNS)

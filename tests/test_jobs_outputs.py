@@ -60,6 +60,15 @@ def test_land_triples_rerun_replaces(spark, data_dir, scratch):
     assert first == again == dump_jobs.parse_ntriples(spark, small(data_dir)).count()
     landed = storage.latest_snapshot(spark, os.path.join(scratch, "triples"))
     assert any(name.startswith("lang=") for name in os.listdir(landed))
+    files = [sum(name.endswith(".parquet") for name in names) for _, _, names in os.walk(landed)]
+    assert max(files) == 1  # little data, so one file in each folder
+
+
+def test_landed_folder_named_by_digits_stays_text(spark, scratch):
+    row = [("en", "007", "en/007_en.ttl", 1, "<s>", "<p>", "<o>")]
+    landed = spark.createDataFrame(row, "lang string, dataset string, source_file string, line_no long, s string, p string, o string")
+    storage.write_snapshot(landed, os.path.join(scratch, "triples"), partition_by=("lang", "dataset"))
+    assert dump_jobs.read_landed_triples(spark, scratch).first().dataset == "007"
 
 
 def test_current_lines_merge_is_idempotent(spark, data_dir, scratch):
