@@ -94,6 +94,42 @@ def labelled_features(docs: DataFrame, labelled: DataFrame, label_col: str, max_
                      np.concatenate([*values, none]).astype(np.float32), none), found["label"].to_numpy())
 
 
+class Design:
+    """The features of labelled texts laid out for training, with weights only for columns that occur.
+
+    Entries are kept by text for scores and by column for gradients, so both are sums of neighbours.
+    """
+
+    def __init__(self, x: Features):
+        self.columns, self.at = np.unique(x.columns, return_inverse=True)
+        self.at, self.values, self.texts = self.at.astype(np.int32), x.values, len(x.bounds) - 1
+        self.full = np.flatnonzero(np.diff(x.bounds))
+        self.text_starts = x.bounds[self.full]
+        order = np.argsort(self.at, kind="stable")
+        self.by_column = np.repeat(np.arange(self.texts, dtype=np.int32), np.diff(x.bounds))[order]
+        self.values_by_column = x.values[order]
+        self.column_starts = np.searchsorted(self.at[order], np.arange(len(self.columns)))
+
+    def scores(self, weights: np.ndarray) -> np.ndarray:
+        """The weighted sum of every text's features."""
+        sums = np.zeros(self.texts)
+        if len(self.full):
+            sums[self.full] = np.add.reduceat(weights.astype(np.float32)[self.at] * self.values, self.text_starts)
+        return sums
+
+    def gradient(self, by_text: np.ndarray) -> np.ndarray:
+        """For every column the sum of its values, each times its text's number."""
+        if not len(self.columns):
+            return np.zeros(0)
+        return np.add.reduceat(by_text.astype(np.float32)[self.by_column] * self.values_by_column, self.column_starts)
+
+    def spread(self, weights: np.ndarray) -> np.ndarray:
+        """Weights of all hashed columns; those that never occurred have none."""
+        everywhere = np.zeros((1 << BITS, *weights.shape[1:]), dtype=np.float32)
+        everywhere[self.columns] = weights
+        return everywhere
+
+
 class Adam:
     """Full-batch Adam steps on one array of parameters."""
 

@@ -16,7 +16,6 @@ the totals of the steps before, so nothing is kept per document between steps.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -24,8 +23,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kgframe.llm.hashed_text import BITS, Adam, Features, judge_texts, labelled_features, row_sums
-from kgframe.session import ensure_workers_import, new_run_dir
+from kgframe.llm.hashed_text import Adam, Design, Features, judge_texts, labelled_features, row_sums
+from kgframe.session import new_run_dir
 
 
 class DomainModel(NamedTuple):
@@ -41,13 +40,16 @@ class Mix(NamedTuple):
     most: float
 
 
-def posteriors(model: DomainModel, x: Features) -> np.ndarray:
-    """P(domain) of every text, a row each."""
-    scores = np.stack([row_sums(w[x.columns] * x.values, x.bounds) for w in model.weights.T], axis=1) + model.bias
+def _softmax(scores: np.ndarray) -> np.ndarray:
     scores = np.exp(scores - scores.max(axis=1, keepdims=True))
     return scores / scores.sum(axis=1, keepdims=True)
 
 
+def posteriors(model: DomainModel, x: Features) -> np.ndarray:
+    """P(domain) of every text, a row each."""
+    return _softmax(np.stack([row_sums(w[x.columns] * x.values, x.bounds) for w in model.weights.T], axis=1) + model.bias)
+
+
 def train_domain_model(docs: DataFrame, labelled: DataFrame, label_col: str, n_domains: int, max_labelled: int = 8000,
                        steps: int = 80, rate: float = 0.1, penalty: float = 5e-4) -> DomainModel:
     """Softmax regression on at most ``max_labelled`` labelled documents, picked by a hash of their id.
@@ -55,25 +57,31 @@ def train_domain_model(docs: DataFrame, labelled: DataFrame, label_col: str, n_d
     Labels run from 0 to ``n_domains - 1``.  Without labelled documents all domains are equally likely.
     """
     x, labels = labelled_features(docs, labelled, label_col, max_labelled)
-    weights, bias = np.zeros((1 << BITS, n_domains)), np.zeros(n_domains)
+    design = Design(x)
+    weights, bias = np.zeros((len(design.columns), n_domains)), np.zeros(n_domains)
     if len(labels):
         truth = np.eye(n_domains)[np.clip(labels, 0, n_domains - 1)]
-        rows, on_weights, on_bias = np.repeat(np.arange(len(labels)), np.diff(x.bounds)), Adam(rate), Adam(rate)
+        on_weights, on_bias = Adam(rate), Adam(rate)
         for _ in range(steps):
-            wrong = (posteriors(DomainModel(weights, bias), x) - truth) / len(labels)
-            gradient = np.stack([np.bincount(x.columns, weights=wrong[rows, k] * x.values, minlength=1 << BITS)
-                                 for k in range(n_domains)], axis=1)
+            scores = np.stack([design.scores(w) for w in weights.T], axis=1) + bias
+            wrong = (_softmax(scores) - truth) / len(labels)
+            gradient = np.stack([design.gradient(g) for g in wrong.T], axis=1)
             weights = on_weights.update(weights, gradient + penalty * weights)
             bias = on_bias.update(bias, wrong.sum(axis=0))
-    return DomainModel(weights.astype(np.float32), bias)
+    return DomainModel(design.spread(weights), bias)
+
+
+def rate(membership: Column, mix: Mix) -> Column:
+    """The rate of a document with this membership after all steps of a mix."""
+    if not len(mix.pulls):
+        return F.lit(1.0)
 
+    def step(rate: Column, pull: Column) -> Column:
+        toward = sum(membership[k] * pull[k] for k in range(mix.pulls.shape[1]))
+        moved = rate - (toward + mix.keep * (rate - 1)) / (1 + mix.keep)
+        return F.greatest(F.least(moved, F.lit(mix.most)), F.lit(0.0))
 
-def replay_rates(memberships: np.ndarray, mix: Mix) -> np.ndarray:
-    """Rates of documents with these memberships after all steps of a mix."""
-    rates = np.ones(len(memberships))
-    for pull in mix.pulls:
-        rates = np.clip(rates - (memberships @ pull + mix.keep * (rates - 1)) / (1 + mix.keep), 0, mix.most)
-    return rates
+    return F.aggregate(F.lit(mix.pulls.tolist()), F.lit(1.0), step)
 
 
 def memberships(model: DomainModel, text: Column | str) -> Column:
@@ -92,27 +100,20 @@ def memberships(model: DomainModel, text: Column | str) -> Column:
 
 
 def solve_rates(judged: DataFrame, targets: list[float], steps: int = 40, keep: float = 0.01,
-                most: float = 4.0) -> Mix:
+                most: float = 4.0, settled: float = 1e-6) -> Mix:
     """Find the mix for documents with ``tokens`` and ``membership``; targets are shares of all tokens.
 
-    A domain with too few tokens stays below its target when its documents are used ``most`` times.  A
+    Steps end when the targets are met, or when a step moves no domain by more than ``settled`` of all
+    tokens.  A domain with too few tokens stays below its target when its documents are used ``most`` times.  A
     table without tokens gives rates of 1.
     """
-    ensure_workers_import(judged.sparkSession)
     shares = np.array(targets, dtype=float) / sum(targets)
     n = len(shares)
 
     def totals(mix: Mix) -> np.ndarray:
-        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            got = np.zeros(n)
-            for batch in batches:
-                p = batch.column(1).flatten().to_numpy().reshape(-1, n)
-                got += (batch.column(0).to_numpy() * replay_rates(p, mix)) @ p
-            yield pa.record_batch({"domain": np.arange(n, dtype=np.int32), "tokens": got})
-
-        sums = judged.select("tokens", "membership").mapInArrow(add, "domain int, tokens double")
-        found = {r.domain: r.total for r in sums.groupBy("domain").agg(F.sum("tokens").alias("total")).collect()}
-        return np.array([found.get(k, 0.0) for k in range(n)])
+        used = judged.select("membership", (F.col("tokens") * rate(F.col("membership"), mix)).alias("used"))
+        return np.array(used.agg(*(F.coalesce(F.sum(F.col("used") * F.col("membership")[k]), F.lit(0.0))
+                                   for k in range(n))).first(), dtype=float)
 
     mix = Mix(np.zeros((0, n)), keep, most)
     natural = totals(mix)
@@ -123,36 +124,13 @@ def solve_rates(judged: DataFrame, targets: list[float], steps: int = 40, keep:
         off = now / natural.sum() - shares
         if np.abs(off).max() < 1e-4:
             break
-        mix = Mix(np.vstack([mix.pulls, off / weight]), keep, most)
+        mix, before = Mix(np.vstack([mix.pulls, off / weight]), keep, most), now
         now = totals(mix)
+        if np.abs(now - before).max() < settled * natural.sum():
+            break
     return mix
 
 
-def rate(membership: Column | str, mix: Mix) -> Column:
-    """The rate of a document with this membership."""
-    kept = mix
-
-    @F.arrow_udf("double")
-    def replay(values: pa.Array) -> pa.Array:
-        if not len(values):
-            return pa.array([], pa.float64())
-        p = values.flatten().to_numpy().reshape(len(values), -1)
-        return pa.array(replay_rates(p, kept))
-
-    return replay(membership)
-
-
-def text_rate(model: DomainModel, mix: Mix, text: Column | str) -> Column:
-    """The rate of a text, judged and replayed in one Python worker."""
-    kept, steps = model, mix
-
-    @F.arrow_udf("double")
-    def judge(texts: pa.Array) -> pa.Array:
-        return pa.array(judge_texts(texts, lambda x: replay_rates(posteriors(kept, x), steps)[:, None], 1)[0][:, 0].copy())
-
-    return judge(text)
-
-
 def mixing_rates(docs: DataFrame, model: DomainModel, targets: list[float]) -> tuple[DataFrame, Mix]:
     """Every document's ``doc_id``, ``tokens``, ``membership`` and ``rate``, and the mix that gives them.
 
@@ -163,7 +141,7 @@ def mixing_rates(docs: DataFrame, model: DomainModel, targets: list[float]) -> t
     found.select("doc_id", "_judged.*").write.parquet(folder)
     judged = docs.sparkSession.read.parquet(folder)
     mix = solve_rates(judged, targets)
-    return judged.withColumn("rate", rate("membership", mix)), mix
+    return judged.withColumn("rate", rate(F.col("membership"), mix)), mix
 
 
 def use_at_rate(docs: DataFrame, model: DomainModel, mix: Mix, seed: int = 0) -> DataFrame:
@@ -173,5 +151,6 @@ def use_at_rate(docs: DataFrame, model: DomainModel, mix: Mix, seed: int = 0) ->
     document, so a rerun gives the same rows.  Columns stay as they are.
     """
     draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(1 << 30)) / float(1 << 30)
-    times = F.floor(text_rate(model, mix, "text") + draw).cast("int")
-    return (docs.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), times))).drop("_copy"))
+    times = F.floor(rate(F.col("_judged.membership"), mix) + draw).cast("int")
+    return (docs.withColumn("_judged", memberships(model, "text"))
+            .withColumn("_copy", F.explode(F.array_repeat(F.lit(0), times))).drop("_copy", "_judged"))

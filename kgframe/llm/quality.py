@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kgframe.llm.hashed_text import BITS, Adam, Features, judge_texts, labelled_features, row_sums
+from kgframe.llm.hashed_text import Adam, Design, Features, judge_texts, labelled_features, row_sums
 
 
 class OrdinalModel(NamedTuple):
@@ -42,27 +42,27 @@ def fit_ordinal(x: Features, grades: np.ndarray, n_grades: int, steps: int = 100
 
     Grades run from 0 to ``n_grades - 1``.  Without any rated text all weights are 0.
     """
-    weights, theta = np.zeros(1 << BITS), np.zeros(n_grades - 1)
+    design = Design(x)
+    weights, theta = np.zeros(len(design.columns)), np.zeros(n_grades - 1)
     theta[1:] = np.log(0.5)  # the first threshold, then logarithms of the gaps
     if not len(grades):
-        return OrdinalModel(weights.astype(np.float32), np.cumsum(np.concatenate([theta[:1], np.exp(theta[1:])])))
+        return OrdinalModel(design.spread(weights), np.cumsum(np.concatenate([theta[:1], np.exp(theta[1:])])))
     on_weights, on_theta = Adam(rate), Adam(rate)
-    n, rows = len(grades), np.repeat(np.arange(len(grades)), np.diff(x.bounds))
+    n = len(grades)
     for _ in range(steps):
         gaps = np.exp(theta[1:])
         cuts = np.concatenate([[-np.inf], np.cumsum(np.concatenate([theta[:1], gaps])), [np.inf]])
-        scores = row_sums(weights[x.columns] * x.values, x.bounds)
+        scores = design.scores(weights)
         high, low = _sigmoid(cuts[grades + 1] - scores), _sigmoid(cuts[grades] - scores)
         likely = np.maximum(high - low, 1e-12)
         up, down = high * (1 - high) / likely, low * (1 - low) / likely
-        by_row = (up - down) / n
-        gradient = np.bincount(x.columns, weights=by_row[rows] * x.values, minlength=1 << BITS)
+        gradient = design.gradient((up - down) / n)
         by_cut = np.bincount(grades, weights=-up, minlength=n_grades)[:n_grades - 1] / n
         by_cut += np.bincount(grades, weights=down, minlength=n_grades)[1:] / n
         after = np.cumsum(by_cut[::-1])[::-1]  # a gap moves all thresholds after it
         weights = on_weights.update(weights, gradient + penalty * weights)
         theta = on_theta.update(theta, np.concatenate([after[:1], after[1:] * gaps]))
-    return OrdinalModel(weights.astype(np.float32), np.cumsum(np.concatenate([theta[:1], np.exp(theta[1:])])))
+    return OrdinalModel(design.spread(weights), np.cumsum(np.concatenate([theta[:1], np.exp(theta[1:])])))
 
 
 def train_quality_model(docs: DataFrame, ratings: DataFrame, grade_col: str = "grade", n_grades: int = 3,
