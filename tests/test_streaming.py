@@ -50,6 +50,18 @@ def test_stream_matches_batch(spark, scratch):
     assert bad.count() == 1
 
 
+def test_text_of_a_shard_that_lands_again_is_replaced(spark, scratch):
+    source = landings(spark, scratch)
+    again = [("dumps/core/en/links_en.part-000.ttl.bz2", n, f"<http://x/a> <{NEEDLE}q> \"now filtered\" .",
+              dt.datetime(2026, 3, 5, tzinfo=dt.timezone.utc)) for n in (1, 2, 3)]
+    spark.createDataFrame(again, RDF_LINES).coalesce(1).write.parquet(os.path.join(scratch, "landing-3"))
+    work = os.path.join(scratch, "work")
+    landing.run_dump_stream(spark, source, work, NEEDLE, max_files_per_trigger=1)
+    text = sorted(map(tuple, landing.corpus_text(spark, work).collect()))
+    assert text == sorted((r.source_file, r.value) for r in landing.filtered_corpus(spark, work, NEEDLE).collect())
+    assert [f for f, _ in text] == ["dumps/core/fr/links_fr.part-000.ttl.bz2"] * 3
+
+
 def test_restart_changes_nothing(spark, scratch):
     source = landings(spark, scratch)
     work = os.path.join(scratch, "work")
