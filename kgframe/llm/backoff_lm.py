@@ -1,16 +1,16 @@
 """Score texts with an n-gram language model run as a weighted automaton.
 
-Each n-gram that others continue is a state.  An arc reads a word that was seen
-after it; a word that was not follows the failure arc to the shorter n-gram, at
-the price of the probability that is left for such words.  The root knows every
-word of the training texts by its count, and gives one more share to all others.
-Scoring a text is one walk from left to right that carries the state and adds up
-logarithms.
-
-Word counts grow with the corpus, so they are never held in one place: texts are
-scored in blocks, and a block receives the counts of its own words.  The states
-are n-grams with at least a fixed share of all tokens, of which there can only be
-so many however large the corpus, and go to all tasks.
+Every word and every pair of words of the training texts is a state.  An arc reads
+a word that was seen after it; a word that was not follows the failure arc to the
+shorter n-gram, at the price of the probability that is left for such words.  The
+root knows every word by its count, and gives one more share to all others.  The
+state before a word is named by the two words before it, so all steps of a text
+are taken at once and their logarithms added up.
+
+Weights of arcs and failure arcs follow from the counts of n-grams alone.  These
+grow with the corpus, so they are never held in one place: counts lie in parts by
+the hash of the n-gram, texts are scored in blocks, and a block receives the
+counts of its own n-grams.
 """
 
 from __future__ import annotations
@@ -23,33 +23,26 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kgframe.llm.text_arrays import hashed_words
-from kgframe.session import ensure_workers_import, new_run_dir
+from kgframe.llm.text_arrays import bounded, hashed_words, mix, prepare_workers, text_parts
+from kgframe.session import new_run_dir
 
 END = 1  # the hash of the end of a text
-_DISCOUNT = 0.5
+_KEY_BITS = np.uint64(0xFFFFFFFFFFFFFF00)
+_ODD = np.random.default_rng(8).integers(0, 1 << 63, 3, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-class Automaton(NamedTuple):
-    """States are numbered from 1; 0 is the root.
+class Model(NamedTuple):
+    """``counts`` has a row for each word.
 
-    ``words`` are the sorted hashes of frequent words; word i enters state ``start[i]``, and any other
-    word, number ``len(words)``, enters the root.  ``arcs`` maps ``state * (len(words) + 1) + word``
-    to a log10 probability and the next state.
+    ``ngrams`` has sorted keys and their counts, in ``parts`` by key, for a stretch of training text in each row.
+    It is not stored: each scoring reads the training texts for it.
     """
 
-    words: np.ndarray
-    start: list[int]
-    arcs: dict[int, tuple[float, int]]
-    fail_weight: list[float]
-    fail_to: list[int]
-
-
-class Model(NamedTuple):
     counts: DataFrame
     tokens: int
     distinct: int
-    automaton: Automaton
+    ngrams: DataFrame
+    parts: int
 
 
 def token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -59,75 +52,70 @@ def token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(found.hashes.view(np.int64), np.cumsum(found.counts), END), counts
 
 
-def build_automaton(words: np.ndarray, counts: np.ndarray, pairs: dict[int, int], triples: dict[int, int], tokens: int,
-                    distinct: int) -> Automaton:
-    """Compile counts of frequent words and n-grams; pair (a, b) has the key ``a * m + b``, with one more than words for m.
+def ngram_keys(tokens: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """56-bit keys, in high bits, of the word, the pair and the triple that end at each token, and how many tokens of its text precede it.
 
-    Probabilities use absolute discounting, and failure weights make those of each state sum to 1.
+    The keys are one array of three rows; 0 stands for an n-gram that would begin before its text.
     """
-    m, rest = len(words) + 1, tokens + distinct + 1
-    one = (counts + 1) / rest
-    two = {key: (n - _DISCOUNT) / counts[key // m] for key, n in pairs.items()}
-    start, fail_weight, fail_to = [0] * m, [0.0], [0]
-    after: dict[int, list[int]] = {}
-    for key in pairs:
-        after.setdefault(key // m, []).append(key)
-    for word, keys in sorted(after.items()):
-        start[word] = len(fail_to)
-        left = 1 - sum(two[k] for k in keys)
-        fail_weight.append(np.log10(left / (1 - sum(one[k % m] for k in keys))))
-        fail_to.append(0)
-    longer: dict[int, list[int]] = {}
-    for key in triples:
-        longer.setdefault(key // m, []).append(key)
-    state = {}
-    for pair, keys in sorted(longer.items()):
-        state[pair] = len(fail_to)
-        left = 1 - sum((triples[k] - _DISCOUNT) / pairs[pair] for k in keys)
-        fail_weight.append(np.log10(left / (1 - sum(two[k % (m * m)] for k in keys))))
-        fail_to.append(start[pair % m])
-    arcs = {start[key // m] * m + key % m: (float(np.log10(p)), state.get(key, start[key % m])) for key, p in two.items()}
-    for key, n in triples.items():
-        arcs[state[key // m] * m + key % m] = (float(np.log10((n - _DISCOUNT) / pairs[key // m])),
-                                               state.get(key % (m * m), start[key % m]))
-    return Automaton(words, start, arcs, [float(w) for w in fail_weight], fail_to)
-
-
-def walk(automaton: Automaton, words: list[int], root: list[float]) -> float:
-    """The log10 probability of a text: its words' numbers, and what the root says of each."""
-    arcs, start, fail_weight, fail_to = automaton.arcs, automaton.start, automaton.fail_weight, automaton.fail_to
-    m, total, state = len(start), 0.0, 0
-    for word, alone in zip(words, root):
-        while state:
-            arc = arcs.get(state * m + word)
-            if arc is not None:
-                total += arc[0]
-                state = arc[1]
-                break
-            total += fail_weight[state]
-            state = fail_to[state]
-        else:
-            total += alone
-            state = start[word]
-    return total
-
-
-def word_numbers(words: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    """Positions of tokens among the sorted words; ``len(words)`` for others."""
-    if not len(words):
-        return np.zeros(len(tokens), dtype=np.int64)
-    at = np.minimum(np.searchsorted(words, tokens), len(words) - 1)
-    return np.where(words[at] == tokens, at, len(words))
-
-
-def train(docs: DataFrame, text_col: str = "text", word_share: float = 1e-5, ngram_share: float = 1e-5) -> Model:
-    """Count all words of all texts, and make states of pairs and triples of frequent words.
-
-    A word is frequent, and an n-gram a state, with at least the given share of all tokens; so there
-    are at most ``1 / share`` of each.  Without texts the model knows no words.
+    before = np.arange(len(tokens)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    keys = np.zeros((3, len(tokens)), dtype=np.uint64)
+    words = tokens.view(np.uint64)
+    keys[0] = mix(words * _ODD[0])
+    for k in (1, 2):
+        keys[k, 1:] = mix(keys[k - 1, :-1] * _ODD[k] + words[1:])
+        keys[k, before < k] = 0
+    return keys & _KEY_BITS, before
+
+
+def chances(counts: np.ndarray, before: np.ndarray, rest: int) -> np.ndarray:
+    """The probability of each token after those before it, from the counts of the n-grams that end at it.
+
+    A state seen n times leaves ``(n + 1) ** -0.25`` to its failure arc, about as often as a word after it is new.
     """
+    chance = (counts[0] + 1) / rest
+    for k in (1, 2):
+        at = np.flatnonzero(before >= k)
+        seen = counts[k - 1, at - 1]
+        fail = (seen + 1.0) ** -0.25
+        chance[at] = fail * chance[at] + (1 - fail) * counts[k, at] / np.maximum(seen, 1)
+    return chance
+
+
+def _text_keys(texts: pa.ChunkedArray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """N-gram keys, preceding tokens and sizes of a column, for little text at a time."""
+    column = texts.combine_chunks()
+    column = pa.concat_arrays(column.chunks) if isinstance(column, pa.ChunkedArray) else column
+    for first, rows in text_parts(column):
+        tokens, sizes = token_hashes(column.slice(first, rows))
+        yield *ngram_keys(tokens, sizes), sizes
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """Compress sorted keys, or counts, byte by byte, as their high bytes hardly change."""
+    planes = values.view(np.uint8).reshape(-1, 8).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
+
+
+def _unpack(packed: pa.Scalar, kind: type = np.uint64) -> np.ndarray:
+    data = packed.as_buffer()
+    planes = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), codec="zstd")
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view(kind).ravel()
+
+
+def _joined(arrays: list[np.ndarray], kind: type) -> np.ndarray:
+    return np.concatenate([np.zeros(0, kind), *arrays])
+
+
+def _cuts(keys: np.ndarray, parts: int) -> list[int]:
+    """Where each part begins in sorted keys, and their end."""
+    edges = np.array([(p << 64) // parts for p in range(parts)], dtype=np.uint64)
+    return [*np.searchsorted(keys, edges).tolist(), len(keys)]
+
+
+def train(docs: DataFrame, text_col: str = "text", part_tokens: int = 1 << 20) -> Model:
+    """Count all words, pairs and triples of all texts.  Without texts the model knows no words."""
     spark = docs.sparkSession
-    ensure_workers_import(spark)
+    prepare_workers(spark)
     texts = docs.select(F.col(text_col).alias("text"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,32 +127,31 @@ def train(docs: DataFrame, text_col: str = "text", word_share: float = 1e-5, ngr
     texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).write.parquet(folder)
     counts = spark.read.schema("word long, n long").parquet(folder)
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
-    often = counts.where(F.col("n") >= max(2.0, tokens * word_share)).orderBy("word").toArrow()
-    words, m = often["word"].to_numpy(), often.num_rows + 1
+    parts = 1 + tokens // part_tokens
+
+    def packed(gathered: list[np.ndarray]) -> pa.RecordBatch:
+        keys, n = np.unique(np.concatenate(gathered), return_counts=True)
+        cuts = _cuts(keys, parts)
+        spans = [(p, a, b) for p, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+        return pa.record_batch({"part": pa.array([p for p, _, _ in spans], pa.int32()),
+                                "keys": pa.array([_pack(keys[a:b]) for _, a, b in spans], pa.binary()),
+                                "n": pa.array([_pack(n[a:b]) for _, a, b in spans], pa.binary())})
 
     def count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found, sizes = token_hashes(batch.column(0))
-            number, text = word_numbers(words, found), np.repeat(np.arange(len(sizes)), sizes)
-            known = number < m - 1
-            two = known[1:] & known[:-1] & (text[1:] == text[:-1])
-            three = two[1:] & two[:-1]
-            pairs = number[:-1] * m + number[1:]
-            for size, keys in ((2, pairs[two]), (3, (number[:-2] * m * m + pairs[1:])[three])):
-                keys, n = np.unique(keys, return_counts=True)
-                yield pa.record_batch({"size": np.full(len(keys), size, np.int32), "ngram": keys, "n": n})
-
-    ngrams = (texts.mapInArrow(count_ngrams, "size int, ngram long, n long").groupBy("size", "ngram")
-              .agg(F.sum("n").alias("n")).where(F.col("n") >= max(2.0, tokens * ngram_share)).toArrow())
-    by_size: dict[int, dict[int, int]] = {2: {}, 3: {}}
-    for size, key, n in zip(*(ngrams[c].to_pylist() for c in ("size", "ngram", "n"))):
-        by_size[size][key] = n
-    automaton = build_automaton(words, often["n"].to_numpy(), by_size[2], by_size[3], tokens, distinct)
-    return Model(counts, tokens, distinct, automaton)
+        gathered: list[np.ndarray] = []
+        for batch in bounded(batches, 0):
+            gathered.append(ngram_keys(*token_hashes(batch.column(0)))[0].ravel())
+            if sum(map(len, gathered)) >= 6 << 20:
+                yield packed(gathered)
+                gathered = []
+        if gathered:
+            yield packed(gathered)
+
+    return Model(counts, tokens, distinct, texts.mapInArrow(count_ngrams, "part int, keys binary, n binary"), parts)
 
 
 def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text",
-          block_chars: int = 24 << 20) -> DataFrame:
+          block_chars: int = 8 << 20) -> DataFrame:
     """``doc_id, n_tokens, n_known, base_score, score`` of every document.
 
     ``n_known`` counts the tokens that training has seen.  ``base_score`` is the log10 probability by
@@ -172,36 +159,53 @@ def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str =
     Rows that repeat an id are scored each; an empty table gives no rows.
     """
     spark = docs.sparkSession
-    ensure_workers_import(spark)
-    blocks = 1 + (docs.agg(F.sum(F.length(text_col))).first()[0] or 0) // block_chars
+    prepare_workers(spark)
+    chars = docs.agg(F.sum(F.length(text_col))).first()[0] or 0
+    blocks = 1 + chars // block_chars
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"),
                        F.pmod(F.xxhash64(id_col, text_col), F.lit(blocks)).alias("block"))
-    shared = spark.sparkContext.broadcast(model.automaton)
-    rest = model.tokens + model.distinct + 1
-
-    def list_words(block: pa.Table) -> pa.Table:
-        words = np.unique(token_hashes(block["text"])[0])
-        return pa.table({"block": np.full(len(words), block["block"][0].as_py()), "word": words})
-
-    def score_block(texts: pa.Table, known: pa.Table) -> pa.Table:
-        automaton = shared.value
-        words, order = known["word"].to_numpy(), np.argsort(known["word"].to_numpy())
-        counts = np.append(known["n"].to_numpy()[order], 0)
-        found, sizes = token_hashes(texts["text"])
-        seen = counts[word_numbers(words[order], found)]
-        root = np.log10((seen + 1) / rest)
-        number = word_numbers(automaton.words, found)
-        ends = np.cumsum(sizes)
-        spans = list(zip((ends - sizes).tolist(), ends.tolist()))
-        return pa.table({
-            "doc_id": texts["doc_id"], "n_tokens": sizes,
-            "n_known": np.array([np.count_nonzero(seen[a:b]) for a, b in spans], dtype=np.int64),
-            "base_score": np.array([root[a:b].sum() for a, b in spans], dtype=float),
-            "score": np.array([walk(automaton, number[a:b].tolist(), root[a:b].tolist()) for a, b in spans], dtype=float)})
-
-    asked = rows.groupBy("block").applyInArrow(list_words, "block long, word long")
-    slices = asked.join(model.counts, "word").select("block", "word", "n")
-    return rows.groupBy("block").cogroup(slices.groupBy("block")).applyInArrow(
+    rest, parts = model.tokens + model.distinct + 1, model.parts
+    turns = 1 + chars // (parts << 24)  # a part answers so many groups of blocks one after the other
+
+    def ask(block: pa.Table) -> pa.Table:
+        keys = np.unique(np.concatenate([k.ravel() for k, _, _ in _text_keys(block["text"])]))
+        cuts, number = _cuts(keys, parts), block["block"][0].as_py()
+        return pa.table({"block": np.full(parts, number), "turn": np.full(parts, number % turns, np.int32),
+                         "part": np.arange(parts, dtype=np.int32),
+                         "keys": pa.array([_pack(keys[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary())})
+
+    def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
+        keys = _joined([_unpack(k) for k in known["keys"]], np.uint64)
+        n = _joined([_unpack(k, np.int64) for k in known["n"]], np.int64)
+        order = np.argsort(keys)
+        keys, n = keys[order], n[order]
+        first = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+        keys, n = np.append(keys[first], np.uint64(0)), np.append(np.add.reduceat(n, first) if len(first) else n, 0)
+        found = []
+        for wanted in map(_unpack, asked["keys"]):
+            at = np.searchsorted(keys[:-1], wanted)
+            found.append(_pack(np.where(keys[at] == wanted, n[at], 0)))
+        return pa.table({"block": asked["block"], "part": asked["part"], "n": pa.array(found, pa.binary())})
+
+    def score_block(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        read = list(_text_keys(texts["text"]))
+        _, places = np.unique(np.concatenate([k.ravel() for k, _, _ in read]), return_inverse=True)
+        n = _joined([_unpack(k, np.int64) for k in answers.sort_by("part")["n"]], np.int64)
+        known, base, whole, done = [], [], [], 0
+        for wanted, before, sizes in read:
+            counts, begins = n[places[done:done + wanted.size]].reshape(wanted.shape), np.cumsum(sizes) - sizes
+            done += wanted.size
+            known.append(np.add.reduceat((counts[0] > 0).astype(np.int64), begins))
+            base.append(np.add.reduceat(np.log10((counts[0] + 1) / rest), begins))
+            whole.append(np.add.reduceat(np.log10(chances(counts, before, rest)), begins))
+        return pa.table({"doc_id": texts["doc_id"], "n_tokens": np.concatenate([sizes for _, _, sizes in read]),
+                         "n_known": np.concatenate(known), "base_score": np.concatenate(base), "score": np.concatenate(whole)})
+
+    asked = rows.groupBy("block").applyInArrow(ask, "block long, turn int, part int, keys binary")
+    known = model.ngrams.withColumn("turn", F.explode(F.sequence(F.lit(0), F.lit(turns - 1))))
+    answers = asked.groupBy("part", "turn").cogroup(known.groupBy("part", "turn")).applyInArrow(
+        answer, "block long, part int, n binary")
+    return rows.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         score_block, "doc_id long, n_tokens long, n_known long, base_score double, score double")
 
 

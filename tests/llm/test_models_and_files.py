@@ -4,6 +4,7 @@ import math
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -78,24 +79,26 @@ def test_language_model_is_a_distribution_and_learns(spark):
     texts = [" ".join(rng.choice(phrases) for _ in range(30)) for _ in range(80)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     model = backoff_lm.train(docs)
-    a = model.automaton
     counts = {r.word: r.n for r in model.counts.collect()}
     assert sum(counts.values()) == model.tokens == sum(len(t.split()) + 1 for t in texts)
     rest = model.tokens + model.distinct + 1
-    numbers = [int(np.searchsorted(a.words, w)) for w in counts]
-
-    def chance(state, word, root):
-        total = 0.0
-        while state:
-            arc = a.arcs.get(state * len(a.start) + word)
-            if arc:
-                return 10 ** (total + arc[0])
-            total, state = total + a.fail_weight[state], a.fail_to[state]
-        return 10 ** total * root
-
-    for state in range(len(a.fail_to)):  # all words and one unseen word
-        total = sum(chance(state, n, (c + 1) / rest) for n, c in zip(numbers, counts.values()))
-        assert abs(total + chance(state, len(a.words), 1 / rest) - 1) < 1e-9
+    ended = [[*t.split(), None] for t in texts]
+    seen = Counter(tuple(t[i:i + k]) for t in ended for k in (1, 2, 3) for i in range(len(t) - k + 1))
+
+    def chance(state, word):
+        if not state:
+            return (seen[(word,)] + 1) / rest
+        fail = (seen[state] + 1) ** -0.25
+        return fail * chance(state[1:], word) + (1 - fail) * seen[(*state, word)] / max(seen[state], 1)
+
+    words = [k[0] for k in seen if len(k) == 1]
+    for state in [(), ("zzz",), ("zzz", "the"), *(k for k in seen if len(k) < 3 and k[-1])]:  # all words and one unseen word
+        assert abs(sum(chance(state, w) for w in [*words, "yyy"]) - 1) < 1e-9
+    odd = ["the cat sat on a dog", "zzz the dog", "dog", "", "on on on the the cat"]
+    got = backoff_lm.score(spark.createDataFrame(list(enumerate(odd)), "doc_id long, text string"), model, block_chars=9)
+    for r in got.collect():
+        text = [*odd[r.doc_id].split(), None]
+        assert r.score == pytest.approx(sum(math.log10(chance(tuple(text[max(0, i - 2):i]), w)) for i, w in enumerate(text)))
     seen = backoff_lm.score(spark.createDataFrame([(1, "The CAT sat on a dog ran to"), (2, None), (2, "zzz the")],
                                                   "doc_id long, text string"), model, block_chars=5).collect()
     by_size = {r.n_tokens: r for r in seen}
@@ -104,6 +107,16 @@ def test_language_model_is_a_distribution_and_learns(spark):
     assert by_size[3].n_known == 2
 
 
+def test_language_model_keeps_rare_phrases_of_large_tables(spark):
+    """Phrases seen twice count as much among 400,000 other words as among few."""
+    phrase = "seven green boats left harbour"
+    for others in (10, 400):
+        texts = [phrase, phrase, *(" ".join(f"w{i}x{j}" for j in range(1000)) for i in range(others))]
+        docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+        row = backoff_lm.score(docs.limit(1), backoff_lm.train(docs, part_tokens=100_000)).first()
+        assert row.score > row.base_score + 10
+
+
 def test_language_model_without_training_texts(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     row = backoff_lm.score(docs, backoff_lm.train(docs.limit(0))).first()
