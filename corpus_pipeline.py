@@ -18,8 +18,9 @@ from kgframe.session import new_run_dir
 
 
 def select_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Leave out documents that are most likely poor text."""
-    model = quality.train_quality_model(docs, jobs.quality_ratings(jobs.read_table(spark, root, "labels")))
+    """Keep documents that are most likely good and clean text."""
+    model = quality.train_quality_model(docs, jobs.quality_ratings(jobs.read_table(spark, root, "labels")),
+                                        n_grades=2)
     return quality.grade_documents(docs, model).where("selected").select(docs.columns)
 
 

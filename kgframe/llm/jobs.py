@@ -38,14 +38,14 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quality_ratings(labels: DataFrame) -> DataFrame:
-    """Grades from the labels: 0 for poor text, 1 for good but toxic text, 2 for good clean text."""
-    return labels.select("doc_id", (F.col("quality") * (F.lit(2) - F.coalesce("toxic", F.lit(0)))).alias("grade"))
+    """Grades from the labels: 0 for poor or toxic text, however well written, and 1 for good clean text."""
+    return labels.select("doc_id", (F.col("quality") * (F.lit(1) - F.coalesce("toxic", F.lit(0)))).alias("grade"))
 
 
 def graded_documents(spark: SparkSession, root: str) -> DataFrame:
     """Grade every document with an ordinal model learned from the labelled ones."""
     docs = read_table(spark, root, "documents")
-    model = quality.train_quality_model(docs, quality_ratings(read_table(spark, root, "labels")))
+    model = quality.train_quality_model(docs, quality_ratings(read_table(spark, root, "labels")), n_grades=2)
     return quality.grade_documents(docs, model).select("doc_id", "expected_grade", "p_wanted", "selected")
 
 

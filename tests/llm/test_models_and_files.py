@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from kgframe.llm import backoff_lm, mixing, packing, quality, records
+from kgframe.llm import backoff_lm, jobs, mixing, packing, quality, records
 
 ODD_TEXTS = [None, "", " \n ", "a  \n b", "the <|endoftext|> end", "word " * 3000, "x y  z\n"]
 
@@ -47,6 +47,15 @@ def test_quality_of_held_out_documents(rated):
     assert means[0] < means[1] < means[2]
 
 
+def test_toxic_documents_are_not_selected(rated):
+    """Of the made-up documents, those with "plain" count as well written but toxic."""
+    labels = rated.select("doc_id", (F.col("grade") > 0).cast("int").alias("quality"),
+                          (F.col("grade") == 1).cast("int").alias("toxic"))
+    model = quality.train_quality_model(rated, jobs.quality_ratings(labels.where("doc_id < 400")), n_grades=2)
+    graded = quality.grade_documents(rated.where("doc_id >= 400"), model, least=0.5).collect()
+    assert np.mean([r.selected == (r.grade == 2) for r in graded]) > 0.95
+
+
 def test_quality_of_odd_texts_and_without_ratings(spark, rated):
     docs = spark.createDataFrame(list(enumerate(ODD_TEXTS)), "doc_id long, text string")
     model = quality.train_quality_model(rated, rated.limit(0).select("doc_id", "grade"))
