@@ -106,7 +106,7 @@ def shared_counts(sets: np.ndarray, codes: np.ndarray, n: int) -> np.ndarray:
     return shared + flat + flat.T
 
 
-def compare_block(nodes: np.ndarray, copies: np.ndarray, sides: np.ndarray, hashes: np.ndarray, counts: np.ndarray,
+def compare_block(nodes: np.ndarray, copies: np.ndarray, sides: np.ndarray | None, hashes: np.ndarray, counts: np.ndarray,
                   threshold: float) -> tuple[np.ndarray, np.ndarray]:
     """For every set of a block: how many documents it is linked to, and the smallest node that it is connected to.
 
@@ -118,7 +118,7 @@ def compare_block(nodes: np.ndarray, copies: np.ndarray, sides: np.ndarray, hash
     shared = shared_counts(np.repeat(np.arange(n), counts)[order], codes[order], n)
     linked = shared * (1 + threshold) >= threshold * (counts[:, None] + counts[None, :]) - 1e-3
     np.fill_diagonal(linked, False)
-    if sides.any():
+    if sides is not None:
         linked &= sides[:, None] != sides[None, :]
     links = linked @ copies.astype(np.float64)
     order = np.argsort(nodes)
@@ -193,8 +193,9 @@ def similarity_classes(docs: DataFrame, words: int = 5, threshold: float = 0.8,
         hashes, counts = shingle_sets(block["text"], words)
         node, first = np.unique(block["node"].to_numpy(), return_index=True)  # a repeated row comes once for each copy
         hashes, counts = hashes[expand((np.cumsum(counts) - counts)[first], counts[first])], counts[first]
-        links, root = compare_block(node, block["copies"].to_numpy()[first], block["side"].to_numpy()[first],
-                                    hashes, counts, threshold)
+        across = block["low"][0] != block["high"][0]  # one of the two blocks may be empty
+        links, root = compare_block(node, block["copies"].to_numpy()[first],
+                                    block["side"].to_numpy()[first] if across else None, hashes, counts, threshold)
         return pa.table({"node": node, "root": root, "links": links})
 
     chosen = rows.join(placed, ["doc_id", "text_hash"]).select("component", "low", "high", "side", "node", "copies", "text")
