@@ -38,15 +38,21 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quality_ratings(labels: DataFrame) -> DataFrame:
-    """Grades from the labels: 0 for poor or toxic text, however well written, and 1 for good clean text."""
-    return labels.select("doc_id", (F.col("quality") * (F.lit(1) - F.coalesce("toxic", F.lit(0)))).alias("grade"))
+    """Grades from the labels: 0 for toxic text, however well written, 1 for poor but harmless and 2 for good clean text."""
+    return labels.select("doc_id", F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1)
+                         .when(F.col("quality") == 1, 2).alias("grade"))
+
+
+def select_good_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Grade all documents by the labelled ones; those that are more likely good and clean than not are selected."""
+    model = quality.train_quality_model(docs, quality_ratings(labels), n_grades=3)
+    return quality.grade_documents(docs, model, wanted=2, least=0.5)
 
 
 def graded_documents(spark: SparkSession, root: str) -> DataFrame:
     """Grade every document with an ordinal model learned from the labelled ones."""
-    docs = read_table(spark, root, "documents")
-    model = quality.train_quality_model(docs, quality_ratings(read_table(spark, root, "labels")), n_grades=2)
-    return quality.grade_documents(docs, model).select("doc_id", "expected_grade", "p_wanted", "selected")
+    graded = select_good_texts(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+    return graded.select("doc_id", "expected_grade", "p_wanted", "selected")
 
 
 #: Domains of the labelled documents, and the share of all tokens that each should have.

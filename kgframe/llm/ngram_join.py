@@ -173,7 +173,10 @@ def similarity_classes(docs: DataFrame, words: int = 5, threshold: float = 0.8,
 
     prefixes = signed.where("node is not null").select("node", F.explode("keys").alias("key"))
     shared = prefixes.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("z")).where("a != z")
-    edges = prefixes.join(shared, "key").where("node != a").select("a", F.col("node").alias("b")).distinct()
+    # A text meets the first text of each of its keys.  These few are linked by the smallest of them, so
+    # thousands of near copies give about one edge each.
+    meets = prefixes.join(shared, "key").groupBy("node").agg(F.min("a").alias("a"), F.collect_set("a").alias("others"))
+    edges = meets.select("a", F.explode(F.array_union(F.array("node"), "others")).alias("b")).where("a != b").distinct()
     groups = connected_components(edges)
 
     texts = signed.where("node is not null").groupBy("node").agg(

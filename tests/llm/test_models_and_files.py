@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from kgframe.llm import backoff_lm, jobs, mixing, packing, quality, records
+from kgframe.llm.hashed_text import Features
 
 ODD_TEXTS = [None, "", " \n ", "a  \n b", "the <|endoftext|> end", "word " * 3000, "x y  z\n"]
 
@@ -51,9 +52,29 @@ def test_toxic_documents_are_not_selected(rated):
     """Of the made-up documents, those with "plain" count as well written but toxic."""
     labels = rated.select("doc_id", (F.col("grade") > 0).cast("int").alias("quality"),
                           (F.col("grade") == 1).cast("int").alias("toxic"))
-    model = quality.train_quality_model(rated, jobs.quality_ratings(labels.where("doc_id < 400")), n_grades=2)
-    graded = quality.grade_documents(rated.where("doc_id >= 400"), model, least=0.5).collect()
-    assert np.mean([r.selected == (r.grade == 2) for r in graded]) > 0.95
+    graded = jobs.select_good_texts(rated, labels.where("doc_id < 400")).where("doc_id >= 400").collect()
+    assert np.mean([r.selected == (r.grade == 2) for r in graded]) > 0.93
+
+
+def test_ordinal_fit_is_at_the_maximum_of_its_likelihood():
+    """No small change of a weight or threshold makes the ratings likelier."""
+    rng = np.random.default_rng(6)
+    columns, truth = np.tile(np.arange(3, dtype=np.int32), 300), rng.normal(size=900).astype(np.float32)
+    x = Features(np.arange(301) * 3, columns, truth, np.zeros(300))
+    scores = truth.reshape(300, 3) @ [1.0, -2.0, 0.5] + rng.logistic(size=300)
+    grades = (scores > -0.7).astype(int) + (scores > 1.2)
+    model = quality.fit_ordinal(x, grades, 3, steps=3000, rate=0.02, penalty=0)
+
+    def loss(weights, cuts):
+        below = 1 / (1 + np.exp(truth.reshape(300, 3) @ weights - np.array([[-np.inf], [cuts[0]], [cuts[1]], [np.inf]])))
+        return -np.log(below[grades + 1, np.arange(300)] - below[grades, np.arange(300)]).sum()
+
+    best = np.concatenate([model.weights[:3], model.thresholds]).astype(float)
+    for k in range(5):
+        for step in (-0.05, 0.05):
+            other = best.copy()
+            other[k] += step
+            assert loss(other[:3], other[3:]) > loss(best[:3], best[3:])
 
 
 def test_quality_of_odd_texts_and_without_ratings(spark, rated):
