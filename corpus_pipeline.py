@@ -13,15 +13,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kgframe.llm import jobs, mixing, ngram_join, packing, quality, secret_scan
+from kgframe.llm import jobs, mixing, ngram_join, packing, secret_scan
 from kgframe.session import new_run_dir
 
 
 def select_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep documents that are most likely good and clean text."""
-    model = quality.train_quality_model(docs, jobs.quality_ratings(jobs.read_table(spark, root, "labels")),
-                                        n_grades=2)
-    return quality.grade_documents(docs, model).where("selected").select(docs.columns)
+    return jobs.select_good_texts(docs, jobs.read_table(spark, root, "labels")).where("selected").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
