@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kgframe.llm import (backoff_lm, mixing, ngram_join, packing, quality, records, secret_scan, sketches, topk,
-                         url_rules)
+from kgframe.llm import (backoff_lm, filter_audit, mixing, ngram_join, packing, periodic_runs, quality, records,
+                         secret_scan, sketches, topk, url_rules)
+from kgframe.llm.text_arrays import prepare_workers
 from kgframe.session import new_run_dir
 
 
@@ -141,3 +142,22 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     return backoff_lm.score(docs, model).select(
         "doc_id", backoff_lm.held_out("doc_id").alias("held_out"), "n_tokens", "n_known",
         F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def filter_steps(spark: SparkSession, root: str) -> DataFrame:
+    """What each of five filters removes in every language, for all orders in which they could be applied."""
+    failures = filter_audit.document_failures(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+    return filter_audit.audit_filters(failures, filter_audit.TEXT_FILTERS + "E")
+
+
+def repeated_runs(docs: DataFrame) -> DataFrame:
+    """The runs of repeated words in every document: how many, the longest, and digests of all and of the text without repeats."""
+    prepare_workers(docs.sparkSession)
+    found = docs.select("doc_id", periodic_runs.find_runs("text").alias("found")).select("doc_id", "found.*")
+    longest = F.array_min(F.transform("runs", lambda r: F.struct((-r["length"]).alias("less"), r["start"], r["period"])))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    found = found.withColumn("longest", longest).withColumn("length", -F.col("longest.less"))
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "longest.start", "length", "longest.period",
+        F.expr("1000 * length div longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
