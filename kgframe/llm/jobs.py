@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kgframe.llm import (backoff_lm, filter_audit, mixing, ngram_join, packing, periodic_runs, quality, records,
-                         secret_scan, sketches, topk, url_rules)
+from kgframe.llm import (backoff_lm, filter_audit, mixing, ngram_join, packing, page_text, periodic_runs, quality,
+                         records, secret_scan, sketches, topk, url_rules)
 from kgframe.llm.text_arrays import prepare_workers
 from kgframe.session import new_run_dir
 
@@ -161,3 +161,11 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
         "doc_id", F.size("runs").cast("long").alias("n_runs"), "longest.start", "length", "longest.period",
         F.expr("1000 * length div longest.period").alias("exponent_milli"),
         F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every crawled page."""
+    prepare_workers(spark)
+    text = page_text.main_text("html", page_text.train_page_model())
+    return read_table(spark, root, "pages").select("page_id", "url", text.alias("text")).withColumn(
+        "n_chars", F.length("text").cast("long"))
