@@ -259,7 +259,7 @@ class _Blocks(HTMLParser):
             self.leave(tag)
 
     def handle_data(self, data: str) -> None:
-        if not self.open[-1][3] and not data.startswith("<!--"):  # a comment that never ends comes as text
+        if not self.open[-1][3]:
             self.parts.append(data)
             if self.in_link:
                 self.link_parts.append(data)
@@ -267,6 +267,9 @@ class _Blocks(HTMLParser):
 
 def text_blocks(html: str) -> list[Block]:
     """The blocks of a page in their order."""
+    comment = html.rfind("<!--")
+    if comment >= 0 and "-->" not in html[comment:] and "</script" not in html[comment:]:
+        html = html[:comment]  # a comment that never ends
     page = _Blocks()
     page.feed(html)
     page.close()
