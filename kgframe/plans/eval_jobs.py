@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kgframe.operators import scoring
-from kgframe.plans.common import encoded_test_set, report
+from kgframe.operators.entity_ranks import rank_entities
+from kgframe.plans.common import encoded_test_set, report, train_triples
 from kgframe.session import new_run_dir, path_join
 from kgframe.sources.tables import read_table
 
@@ -126,6 +127,31 @@ def hits_at_k_by_model(spark: SparkSession, root: str) -> DataFrame:
                               "hits_at_1"))
 
 
+def entity_prediction(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """The link-prediction job: how high the true head and tail of each test triple rank among all entities.
+
+    Writes the four ranks of each test row and reports them by side, with and without other true answers in the way.
+    """
+    out_dir = out_dir or new_run_dir(spark, "entity_prediction")
+    ranked = rank_entities(encoded_test_set(spark, root, "drop"), train_triples(spark, root), stored_model(spark, root))
+    ranked.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("n").cast("int")))).drop("_copy", "n").write.parquet(
+        path_join(out_dir, "ranks"))
+    return summarize_entity_ranks(spark.read.parquet(path_join(out_dir, "ranks")))
+
+
+def summarize_entity_ranks(ranks: DataFrame) -> DataFrame:
+    """Mean rank, mean reciprocal rank and hits of (rank_tail, rank_tail_filtered, rank_head, rank_head_filtered)."""
+    views = [(side, filtered) for side in ("head", "tail") for filtered in (False, True)]
+    each = F.inline(F.array(*[F.struct(F.lit(side).alias("side"), F.lit(filtered).alias("filtered"),
+                                       F.col(f"rank_{side}" + ("_filtered" if filtered else "")).alias("rank"))
+                              for side, filtered in views]))
+    found = ranks.select(each).groupBy("side", "filtered").agg(
+        F.count("rank").alias("n_scored"), F.avg("rank").alias("mean_rank"), F.avg(1 / F.col("rank")).alias("mrr"),
+        *[F.avg(F.when(F.col("rank") <= k, 100.0).otherwise(0.0)).alias(f"hits_at_{k}") for k in (1, 10)])
+    every = ranks.sparkSession.createDataFrame(views, "side string, filtered boolean")
+    return every.join(found, ["side", "filtered"], "left").withColumn("n_scored", F.coalesce("n_scored", F.lit(0)))
+
+
 def evaluate(spark: SparkSession, root: str, model: scoring.Model, out_dir: str) -> DataFrame:
     """Encode the test set, write it as h<TAB>t<TAB>r text, rank every relation and report Hits@1."""
     flagged = encoded_test_set(spark, root, "null")
