@@ -17,11 +17,14 @@ from pyspark.sql import types as T
 
 from kgframe.functions import ntriples as nt
 from kgframe.operators import encode, rdf
+from kgframe.operators.holdout import hold_out
 from kgframe.operators.ids import dense_row_numbers
 from kgframe.operators.stats import sketch_estimate
 from kgframe.session import ensure_workers_import, new_run_dir, path_join
 from kgframe.sources import storage
+from kgframe.sources.dictionaries import dictionary_text_lines, write_text_in_order
 from kgframe.sources.dumps import current_lines, read_dump_set as _read_dump_set, with_path_tags, write_text_lines
+from kgframe.sources.interchange import write_id_triples
 from kgframe.sources.tables import RDF_LINES, read_table
 
 # The plain English-host raw property namespace; language hosts such as
@@ -182,6 +185,30 @@ def encode_dump(spark: SparkSession, root: str, out_dir: str | None = None) -> D
     return text.select("lang", "dataset", *[parts.getItem(i).cast("long").alias(c) for i, c in enumerate("hrt")])
 
 
+def make_training_set(spark: SparkSession, root: str, needle: str = RAW_PROPERTY_NAMESPACE, test_share: float = 0.05,
+                      seed: int = 0, out_dir: str | None = None) -> DataFrame:
+    """The training-set job: one encoded graph of all languages and datasets, part of it held out for testing.
+
+    Lines that contain ``needle`` are left out.  Below the run folder are written ``entities`` and ``relations`` (a count line,
+    then ``term<TAB>id``), ``train`` (a count line, then ``h t r``) and ``test`` (``head<TAB>tail<TAB>relation``, by name).
+    Returns the distinct triples (h, r, t, held_out).
+    """
+    out_dir = out_dir or new_run_dir(spark, "make_training_set")
+    lines = rdf.keep_statement_lines(rdf.exclude_namespace(current_lines(landed_lines(spark, root)), needle))
+    triples = rdf.parse_ntriples(lines, on_error="drop").select(*nt.TRIPLE_COLUMNS).checkpoint()
+    dicts = encode.build_dictionaries(triples, by=[])
+    for kind, name in ((encode.ENTITY, "entities"), (encode.RELATION, "relations")):
+        write_text_in_order(dictionary_text_lines(dicts.where(F.col("kind") == kind)), path_join(out_dir, name))
+    split_path = path_join(out_dir, "split")
+    hold_out(encode.encode_triples(triples, dicts, by=[]), test_share, seed).write.parquet(split_path)
+    split = spark.read.parquet(split_path)
+    write_id_triples(split.where("not held_out"), path_join(out_dir, "train"))
+    named = encode.decode_triples(split.where("held_out"), *(dicts.where(F.col("kind") == k).select("term", "id")
+                                                             for k in (encode.ENTITY, encode.RELATION)))
+    named.select(F.concat_ws("\t", "head", "tail", "relation").alias("value")).write.text(path_join(out_dir, "test"))
+    return split
+
+
 def filter_corpus(spark: SparkSession, root: str, needle: str = RAW_PROPERTY_NAMESPACE,
                   out_dir: str | None = None) -> DataFrame:
     """The corpus-filter job: current lines without ``needle``, written as bzip2 text shards."""
