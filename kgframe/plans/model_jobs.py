@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kgframe.operators import sampling, scoring
-from kgframe.plans.common import entity_dictionary, relation_dictionary, report
+from kgframe.operators.joins import broadcast_if_small
+from kgframe.operators.nearest import nearest_entities
+from kgframe.plans.common import entity_dictionary, relation_dictionary, report, train_triples
 from kgframe.plans.eval_jobs import stored_model
-from kgframe.session import new_run_dir, path_join
+from kgframe.session import checkpoint_root, new_run_dir, path_join
 from kgframe.sources import interchange, model_store
 from kgframe.sources.tables import read_table
 from kgframe.training import gradients as G
@@ -245,3 +247,25 @@ def adam_step(spark: SparkSession, root: str, lr: float = 0.001, seed: int = 0)
     rel = updated.relations.select(F.lit("relation").alias("kind"), "id", "vec", F.col("vec_m").alias("m"),
                                    F.col("vec_v").alias("v"))
     return ent.unionByName(rel)
+
+
+def suggest_tails(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The graph-completion job: the most plausible tails of every (h, r) that the training graph does not state yet."""
+    checkpoint_root(spark)
+    model = stored_model(spark, root)
+    triples = train_triples(spark, root).distinct().checkpoint()
+    relations = broadcast_if_small(model.relations.select(F.col("id").alias("r"), F.col("vec").alias("r_vec")))
+    asked = scoring.attach_entities(triples.select("h", "r").distinct().join(relations, "r"), model.entities, ends=("h",))
+    points = asked.select(F.col("h").alias("a"), F.col("r").alias("b"), F.zip_with("h_vec", "r_vec", lambda x, y: x + y).alias("vec"))
+    known = triples.select(F.col("h").alias("a"), F.col("r").alias("b"), F.col("t").alias("known"))
+    return nearest_entities(points, model.entities, known, k).select(
+        F.col("a").alias("h"), F.col("b").alias("r"), "position", F.col("id").alias("cand"), F.col("distance").alias("score"))
+
+
+def similar_entities(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The entities with the nearest vectors to each entity's own."""
+    entities = stored_model(spark, root).entities
+    itself = entities.select(F.col("id").alias("a"), F.lit(0).cast("long").alias("b"), F.col("id").alias("known"))
+    points = entities.select(F.col("id").alias("a"), F.lit(0).cast("long").alias("b"), "vec")
+    return nearest_entities(points, entities, itself, k).select(
+        F.col("a").alias("id"), "position", F.col("id").alias("neighbour"), "distance")
