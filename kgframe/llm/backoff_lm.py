@@ -1,16 +1,13 @@
 """Score texts with an n-gram language model run as a weighted automaton.
 
-Every word and every pair of words of the training texts is a state.  An arc reads
-a word that was seen after it; a word that was not follows the failure arc to the
-shorter n-gram, at the price of the probability that is left for such words.  The
-root knows every word by its count, and gives one more share to all others.  The
-state before a word is named by the two words before it, so all steps of a text
-are taken at once and their logarithms added up.
-
-Weights of arcs and failure arcs follow from the counts of n-grams alone.  These
-grow with the corpus, so they are never held in one place: counts lie in parts by
-the hash of the n-gram, texts are scored in blocks, and a block receives the
-counts of its own n-grams.
+Every word and every pair of words that the training texts hold is a state.  A state has an arc for each word
+that was seen after it, with that word's log probability.  All other words take its failure arc to the state of the
+shorter n-gram, which costs the share of probability that is left for them.  The root has an arc for every word.
+A text is read from left to right: each word adds the weights of the arcs it takes and leads to the next state.
+
+The counts behind the weights grow with the corpus, so no place holds them all.  Texts lie in blocks, and keys of n-grams
+belong to parts.  Each block sends every part the n-grams that it has, with their counts in training texts.  A part
+adds them up and answers the same blocks.  A block then builds the states and arcs that its own texts can reach.
 """
 
 from __future__ import annotations
@@ -20,29 +17,21 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kgframe.llm.text_arrays import bounded, hashed_words, mix, prepare_workers, text_parts
-from kgframe.session import new_run_dir
+from kgframe.llm.text_arrays import hashed_words, mix, prepare_workers, text_parts
 
 END = 1  # the hash of the end of a text
 _KEY_BITS = np.uint64(0xFFFFFFFFFFFFFF00)
 _ODD = np.random.default_rng(8).integers(0, 1 << 63, 3, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_STRETCH = 256
 
 
-class Model(NamedTuple):
-    """``counts`` has a row for each word.
-
-    ``ngrams`` has sorted keys and their counts, in ``parts`` by key, for a stretch of training text in each row.
-    It is not stored: each scoring reads the training texts for it.
-    """
-
-    counts: DataFrame
+class TrainingSize(NamedTuple):
     tokens: int
     distinct: int
-    ngrams: DataFrame
-    parts: int
 
 
 def token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -67,20 +56,6 @@ def ngram_keys(tokens: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.nd
     return keys & _KEY_BITS, before
 
 
-def chances(counts: np.ndarray, before: np.ndarray, rest: int) -> np.ndarray:
-    """The probability of each token after those before it, from the counts of the n-grams that end at it.
-
-    A state seen n times leaves ``(n + 1) ** -0.25`` to its failure arc, about as often as a word after it is new.
-    """
-    chance = (counts[0] + 1) / rest
-    for k in (1, 2):
-        at = np.flatnonzero(before >= k)
-        seen = counts[k - 1, at - 1]
-        fail = (seen + 1.0) ** -0.25
-        chance[at] = fail * chance[at] + (1 - fail) * counts[k, at] / np.maximum(seen, 1)
-    return chance
-
-
 def _text_keys(texts: pa.ChunkedArray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """N-gram keys, preceding tokens and sizes of a column, for little text at a time."""
     column = texts.combine_chunks()
@@ -102,57 +77,96 @@ def _unpack(packed: pa.Scalar, kind: type = np.uint64) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view(kind).ravel()
 
 
-def _joined(arrays: list[np.ndarray], kind: type) -> np.ndarray:
-    return np.concatenate([np.zeros(0, kind), *arrays])
-
-
 def _cuts(keys: np.ndarray, parts: int) -> list[int]:
     """Where each part begins in sorted keys, and their end."""
     edges = np.array([(p << 64) // parts for p in range(parts)], dtype=np.uint64)
     return [*np.searchsorted(keys, edges).tolist(), len(keys)]
 
 
-def train(docs: DataFrame, text_col: str = "text", part_tokens: int = 1 << 20) -> Model:
-    """Count all words, pairs and triples of all texts.  Without texts the model knows no words."""
-    spark = docs.sparkSession
-    prepare_workers(spark)
-    texts = docs.select(F.col(text_col).alias("text"))
+class Automaton(NamedTuple):
+    """The arcs of a block by the number of the n-gram that they complete; a state has the number of its own n-gram.
+
+    ``seen`` tells which n-grams the training texts hold, ``arc`` has the log10 probability of the last word of an n-gram after those
+    before it, and ``fail`` the weight of the failure arc of the n-gram's state.
+    """
+
+    seen: np.ndarray
+    arc: np.ndarray
+    fail: np.ndarray
+
+
+def build_automaton(ngrams: np.ndarray, before: np.ndarray, counts: np.ndarray, rest: int) -> Automaton:
+    """States and arcs for the n-grams of some texts.
+
+    ``ngrams`` numbers the word, pair and triple that end at each token, ``before`` is how many tokens precede it in its text, and
+    ``counts`` has the count of each n-gram.  A state seen n times leaves ``(n + 1) ** -0.25`` to its failure arc, about
+    as often as a word after it is new.
+    """
+    fail = (counts + 1.0) ** -0.25
+    chance = np.zeros(len(counts))
+    chance[ngrams[0]] = ((counts + 1) / rest)[ngrams[0]]
+    for k in (1, 2):
+        at = np.flatnonzero(before >= k)
+        number, first = np.unique(ngrams[k, at], return_index=True)
+        state, shorter = ngrams[k - 1, at[first] - 1], ngrams[k - 1, at[first]]
+        chance[number] = fail[state] * chance[shorter] + (1 - fail[state]) * counts[number] / np.maximum(counts[state], 1)
+    with np.errstate(divide="ignore"):
+        return Automaton(counts > 0, np.log10(chance), np.log10(fail))
+
+
+def walk(automaton: Automaton, ngrams: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """The log10 probability of each token, read from left to right with the state that the tokens before it led to.
+
+    All texts are read at once.  Long texts are read in stretches side by side, as two words are enough to know the state.
+    """
+    seen, arc, fail = automaton
+    n = len(before)
+    found = np.zeros(n)
+    starts = np.flatnonzero(before % _STRETCH == 0)
+    sizes = np.diff(starts, append=n)
+    order = np.argsort(-sizes, kind="stable")
+    starts, sizes = starts[order], sizes[order]
+
+    def reached(at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Length and number of the longest n-gram with a state that ends at these tokens."""
+        pair, word = (before[at] > 0) & seen[ngrams[1, at]], seen[ngrams[0, at]]
+        return np.where(pair, 2, np.where(word, 1, 0)), np.where(pair, ngrams[1, at], ngrams[0, at])
+
+    length, state = np.zeros(len(starts), np.int64), np.zeros(len(starts), np.int64)
+    inner = np.flatnonzero(before[starts] > 0)
+    length[inner], state[inner] = reached(starts[inner] - 1)
+    for step in range(int(sizes.max(initial=0))):
+        active = int(np.searchsorted(-sizes, -step, side="left"))  # stretches are longest first
+        at, length, state = starts[:active] + step, length[:active], state[:active]
+        weight = np.zeros(active)
+        for k in (2, 1):
+            here = np.flatnonzero(length == k)
+            known = seen[ngrams[k, at[here]]]
+            failed = here[~known]
+            weight[failed] += fail[state[failed]]
+            length[failed] = k - 1
+            state[failed] = ngrams[0, at[failed] - 1]
+        found[at] = weight + arc[ngrams[length, at]]
+        length, state = reached(at)
+    return found
+
+
+def training_size(docs: DataFrame, text_col: str = "text") -> TrainingSize:
+    """How many tokens the texts have, and how many distinct ones; each text ends with a token."""
+    prepare_workers(docs.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words, n = np.unique(token_hashes(batch.column(0))[0], return_counts=True)
             yield pa.record_batch({"word": words, "n": n})
 
-    folder = new_run_dir(spark, "word-counts")
-    texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).write.parquet(folder)
-    counts = spark.read.schema("word long, n long").parquet(folder)
-    tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
-    parts = 1 + tokens // part_tokens
-
-    def packed(gathered: list[np.ndarray]) -> pa.RecordBatch:
-        keys, n = np.unique(np.concatenate(gathered), return_counts=True)
-        cuts = _cuts(keys, parts)
-        spans = [(p, a, b) for p, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
-        return pa.record_batch({"part": pa.array([p for p, _, _ in spans], pa.int32()),
-                                "keys": pa.array([_pack(keys[a:b]) for _, a, b in spans], pa.binary()),
-                                "n": pa.array([_pack(n[a:b]) for _, a, b in spans], pa.binary())})
-
-    def count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gathered: list[np.ndarray] = []
-        for batch in bounded(batches, 0):
-            gathered.append(ngram_keys(*token_hashes(batch.column(0)))[0].ravel())
-            if sum(map(len, gathered)) >= 6 << 20:
-                yield packed(gathered)
-                gathered = []
-        if gathered:
-            yield packed(gathered)
-
-    return Model(counts, tokens, distinct, texts.mapInArrow(count_ngrams, "part int, keys binary, n binary"), parts)
+    words = docs.select(F.col(text_col).alias("text")).mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return TrainingSize(*words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first())
 
 
-def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text",
-          block_chars: int = 8 << 20) -> DataFrame:
-    """``doc_id, n_tokens, n_known, base_score, score`` of every document.
+def score(docs: DataFrame, learns: Column, size: TrainingSize | None = None, id_col: str = "doc_id", text_col: str = "text",
+          block_chars: int = 8 << 20, part_chars: int = 12 << 20) -> DataFrame:
+    """``doc_id, n_tokens, n_known, base_score, score`` of every document, by a model of those where ``learns`` is true.
 
     ``n_known`` counts the tokens that training has seen.  ``base_score`` is the log10 probability by
     word counts alone, ``score`` that of the whole model.  A null or empty text has its end alone.
@@ -160,51 +174,51 @@ def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str =
     """
     spark = docs.sparkSession
     prepare_workers(spark)
+    learns = F.coalesce(learns, F.lit(False))
+    tokens, distinct = size or training_size(docs.where(learns), text_col)
+    rest = tokens + distinct + 1
     chars = docs.agg(F.sum(F.length(text_col))).first()[0] or 0
-    blocks = 1 + chars // block_chars
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"),
+    blocks, parts = 1 + chars // block_chars, 1 + chars // part_chars
+    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"), learns.alias("learns"),
                        F.pmod(F.xxhash64(id_col, text_col), F.lit(blocks)).alias("block"))
-    rest, parts = model.tokens + model.distinct + 1, model.parts
-    turns = 1 + chars // (parts << 24)  # a part answers so many groups of blocks one after the other
-
-    def ask(block: pa.Table) -> pa.Table:
-        keys = np.unique(np.concatenate([k.ravel() for k, _, _ in _text_keys(block["text"])]))
-        cuts, number = _cuts(keys, parts), block["block"][0].as_py()
-        return pa.table({"block": np.full(parts, number), "turn": np.full(parts, number % turns, np.int32),
-                         "part": np.arange(parts, dtype=np.int32),
-                         "keys": pa.array([_pack(keys[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary())})
-
-    def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
-        keys = _joined([_unpack(k) for k in known["keys"]], np.uint64)
-        n = _joined([_unpack(k, np.int64) for k in known["n"]], np.int64)
+
+    def count(block: pa.Table) -> pa.Table:
+        learned, others = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)]
+        for side, texts in ((learned, block.filter(block["learns"])), (others, block.filter(pc.invert(block["learns"])))):
+            side += [keys.ravel() for keys, _, _ in _text_keys(texts["text"])]
+        keys, n = np.unique(np.concatenate(learned), return_counts=True)
+        new = np.setdiff1d(np.concatenate(others), keys)
+        keys, n = np.concatenate([keys, new]), np.concatenate([n, np.zeros(len(new), n.dtype)])
         order = np.argsort(keys)
         keys, n = keys[order], n[order]
-        first = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
-        keys, n = np.append(keys[first], np.uint64(0)), np.append(np.add.reduceat(n, first) if len(first) else n, 0)
-        found = []
-        for wanted in map(_unpack, asked["keys"]):
-            at = np.searchsorted(keys[:-1], wanted)
-            found.append(_pack(np.where(keys[at] == wanted, n[at], 0)))
-        return pa.table({"block": asked["block"], "part": asked["part"], "n": pa.array(found, pa.binary())})
+        cuts = _cuts(keys, parts)
+        return pa.table({"block": np.full(parts, block["block"][0].as_py()), "part": np.arange(parts, dtype=np.int32),
+                         "keys": pa.array([_pack(keys[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary()),
+                         "n": pa.array([_pack(n[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary())})
+
+    def add_up(part: pa.Table) -> pa.Table:
+        keys = [_unpack(k) for k in part["keys"]]
+        _, places = np.unique(np.concatenate(keys), return_inverse=True)
+        n = np.concatenate([_unpack(k, np.int64) for k in part["n"]])
+        total = np.bincount(places, weights=n).astype(np.int64)[places] if len(n) else n
+        ends = np.cumsum([len(k) for k in keys])
+        return pa.table({"block": part["block"], "part": part["part"],
+                         "n": pa.array([_pack(total[b - len(k):b]) for k, b in zip(keys, ends.tolist())], pa.binary())})
 
     def score_block(texts: pa.Table, answers: pa.Table) -> pa.Table:
         read = list(_text_keys(texts["text"]))
-        _, places = np.unique(np.concatenate([k.ravel() for k, _, _ in read]), return_inverse=True)
-        n = _joined([_unpack(k, np.int64) for k in answers.sort_by("part")["n"]], np.int64)
-        known, base, whole, done = [], [], [], 0
-        for wanted, before, sizes in read:
-            counts, begins = n[places[done:done + wanted.size]].reshape(wanted.shape), np.cumsum(sizes) - sizes
-            done += wanted.size
-            known.append(np.add.reduceat((counts[0] > 0).astype(np.int64), begins))
-            base.append(np.add.reduceat(np.log10((counts[0] + 1) / rest), begins))
-            whole.append(np.add.reduceat(np.log10(chances(counts, before, rest)), begins))
-        return pa.table({"doc_id": texts["doc_id"], "n_tokens": np.concatenate([sizes for _, _, sizes in read]),
-                         "n_known": np.concatenate(known), "base_score": np.concatenate(base), "score": np.concatenate(whole)})
-
-    asked = rows.groupBy("block").applyInArrow(ask, "block long, turn int, part int, keys binary")
-    known = model.ngrams.withColumn("turn", F.explode(F.sequence(F.lit(0), F.lit(turns - 1))))
-    answers = asked.groupBy("part", "turn").cogroup(known.groupBy("part", "turn")).applyInArrow(
-        answer, "block long, part int, n binary")
+        ngrams, before, sizes = (np.concatenate([r[k] for r in read], axis=-1) for k in range(3))
+        del read
+        shape = ngrams.shape
+        ngrams = np.unique(ngrams.ravel(), return_inverse=True)[1].reshape(shape)
+        counts = np.concatenate([_unpack(k, np.int64) for k in answers.sort_by("part")["n"]])
+        begins, words = np.cumsum(sizes) - sizes, counts[ngrams[0]]
+        return pa.table({"doc_id": texts["doc_id"], "n_tokens": sizes, "n_known": np.add.reduceat((words > 0).astype(np.int64), begins),
+                         "base_score": np.add.reduceat(np.log10((words + 1) / rest), begins),
+                         "score": np.add.reduceat(walk(build_automaton(ngrams, before, counts, rest), ngrams, before), begins)})
+
+    counted = rows.groupBy("block").applyInArrow(count, "block long, part int, keys binary, n binary")
+    answers = counted.groupBy("part").applyInArrow(add_up, "block long, part int, n binary")
     return rows.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         score_block, "doc_id long, n_tokens long, n_known long, base_score double, score double")
 

@@ -138,10 +138,11 @@ def similar_vectors(spark: SparkSession, root: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     """Score every document with a model of the documents that are not held out."""
     docs = read_table(spark, root, "documents")
-    model = backoff_lm.train(docs.where(~backoff_lm.held_out("doc_id")))
-    return backoff_lm.score(docs, model).select(
+    learns = ~backoff_lm.held_out("doc_id")
+    size = backoff_lm.training_size(docs.where(learns))
+    return backoff_lm.score(docs, learns, size).select(
         "doc_id", backoff_lm.held_out("doc_id").alias("held_out"), "n_tokens", "n_known",
-        F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+        F.lit(size.tokens).cast("long").alias("train_tokens"), "base_score", "score")
 
 
 def filter_steps(spark: SparkSession, root: str) -> DataFrame:

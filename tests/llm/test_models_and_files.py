@@ -107,11 +107,10 @@ def test_language_model_is_a_distribution_and_learns(spark):
     rng = random.Random(5)
     phrases = ["the cat sat on", "a dog ran to", "the dog sat on"]
     texts = [" ".join(rng.choice(phrases) for _ in range(30)) for _ in range(80)]
-    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    model = backoff_lm.train(docs)
-    counts = {r.word: r.n for r in model.counts.collect()}
-    assert sum(counts.values()) == model.tokens == sum(len(t.split()) + 1 for t in texts)
-    rest = model.tokens + model.distinct + 1
+    size = backoff_lm.training_size(spark.createDataFrame([(t,) for t in texts], "text string"))
+    words = {w for t in texts for w in [*t.split(), None]}
+    assert size == (sum(len(t.split()) + 1 for t in texts), len(words))
+    rest = size.tokens + size.distinct + 1
     ended = [[*t.split(), None] for t in texts]
     seen = Counter(tuple(t[i:i + k]) for t in ended for k in (1, 2, 3) for i in range(len(t) - k + 1))
 
@@ -124,17 +123,18 @@ def test_language_model_is_a_distribution_and_learns(spark):
     words = [k[0] for k in seen if len(k) == 1]
     for state in [(), ("zzz",), ("zzz", "the"), *(k for k in seen if len(k) < 3 and k[-1])]:  # all words and one unseen word
         assert abs(sum(chance(state, w) for w in [*words, "yyy"]) - 1) < 1e-9
-    odd = ["the cat sat on a dog", "zzz the dog", "dog", "", "on on on the the cat"]
-    got = backoff_lm.score(spark.createDataFrame(list(enumerate(odd)), "doc_id long, text string"), model, block_chars=9)
-    for r in got.collect():
-        text = [*odd[r.doc_id].split(), None]
-        assert r.score == pytest.approx(sum(math.log10(chance(tuple(text[max(0, i - 2):i]), w)) for i, w in enumerate(text)))
-    seen = backoff_lm.score(spark.createDataFrame([(1, "The CAT sat on a dog ran to"), (2, None), (2, "zzz the")],
-                                                  "doc_id long, text string"), model, block_chars=5).collect()
-    by_size = {r.n_tokens: r for r in seen}
-    assert by_size[9].score > by_size[9].base_score + 2 and by_size[9].n_known == 9
-    assert by_size[1].base_score == pytest.approx(math.log10((80 + 1) / rest))
-    assert by_size[3].n_known == 2
+    odd = ["the cat sat on a dog", "zzz the dog", "dog", "", "on on on the the cat", "The CAT sat on a dog ran to", None,
+           " ".join(rng.choice(["the", "cat", "zzz", "a", "dog", "ran"]) for _ in range(900)), "a dog ran to " * 200]
+    rows = [(-1 - i, t, True) for i, t in enumerate(texts)] + [(i, t, None if i % 2 else False) for i, t in enumerate(odd)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, learns boolean")
+    for chars in (9, 2000, 1 << 20):
+        got = backoff_lm.score(docs, F.col("learns"), block_chars=chars, part_chars=chars).collect()
+        assert len(got) == len(rows)
+        for r in got:
+            text = [*(texts[-1 - r.doc_id] if r.doc_id < 0 else odd[r.doc_id] or "").lower().split(), None]
+            assert r.n_tokens == len(text) and r.n_known == sum(w in words for w in text)
+            assert r.score == pytest.approx(sum(math.log10(chance(tuple(text[max(0, i - 2):i]), w)) for i, w in enumerate(text)))
+            assert r.base_score == pytest.approx(sum(math.log10((seen[(w,)] + 1) / rest) for w in text))
 
 
 def test_language_model_keeps_rare_phrases_of_large_tables(spark):
@@ -143,15 +143,15 @@ def test_language_model_keeps_rare_phrases_of_large_tables(spark):
     for others in (10, 400):
         texts = [phrase, phrase, *(" ".join(f"w{i}x{j}" for j in range(1000)) for i in range(others))]
         docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-        row = backoff_lm.score(docs.limit(1), backoff_lm.train(docs, part_tokens=100_000)).first()
+        row = backoff_lm.score(docs, F.lit(True), part_chars=500_000).where("doc_id = 0").first()
         assert row.score > row.base_score + 10
 
 
 def test_language_model_without_training_texts(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
-    row = backoff_lm.score(docs, backoff_lm.train(docs.limit(0))).first()
+    row = backoff_lm.score(docs, F.lit(False)).first()
     assert (row.n_tokens, row.n_known, row.score) == (3, 0, 0)
-    assert backoff_lm.score(docs.limit(0), backoff_lm.train(docs)).count() == 0
+    assert backoff_lm.score(docs.limit(0), F.lit(True)).count() == 0
 
 
 def test_records_round_trip_and_shuffled_reads(spark, scratch):
