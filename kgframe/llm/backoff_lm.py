@@ -16,8 +16,8 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +27,7 @@ END = 1  # the hash of the end of a text
 _KEY_BITS = np.uint64(0xFFFFFFFFFFFFFF00)
 _ODD = np.random.default_rng(8).integers(0, 1 << 63, 3, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _STRETCH = 256
+_MOST_WORDS = 4 << 20
 
 
 class TrainingSize(NamedTuple):
@@ -107,8 +108,10 @@ def build_automaton(ngrams: np.ndarray, before: np.ndarray, counts: np.ndarray,
     chance[ngrams[0]] = ((counts + 1) / rest)[ngrams[0]]
     for k in (1, 2):
         at = np.flatnonzero(before >= k)
-        number, first = np.unique(ngrams[k, at], return_index=True)
-        state, shorter = ngrams[k - 1, at[first] - 1], ngrams[k - 1, at[first]]
+        example = np.zeros(len(counts), np.int32)
+        example[ngrams[k, at]] = at  # any token that completes the n-gram
+        number = np.flatnonzero(example)
+        state, shorter = ngrams[k - 1, example[number] - 1], ngrams[k - 1, example[number]]
         chance[number] = fail[state] * chance[shorter] + (1 - fail[state]) * counts[number] / np.maximum(counts[state], 1)
     with np.errstate(divide="ignore"):
         return Automaton(counts > 0, np.log10(chance), np.log10(fail))
@@ -156,12 +159,21 @@ def training_size(docs: DataFrame, text_col: str = "text") -> TrainingSize:
     prepare_workers(docs.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens, words = 0, [np.zeros(0, np.int64)]
         for batch in batches:
-            words, n = np.unique(token_hashes(batch.column(0))[0], return_counts=True)
-            yield pa.record_batch({"word": words, "n": n})
+            found, _ = token_hashes(batch.column(0))
+            tokens += len(found)
+            words.append(pd.unique(found))
+            if sum(map(len, words)) > _MOST_WORDS:
+                words = [pd.unique(np.concatenate(words))]
+                if len(words[0]) > _MOST_WORDS // 2:
+                    yield pa.record_batch({"word": words[0], "n": np.zeros(len(words[0]), np.int64)})
+                    words = [words[0][:0]]
+        words = pd.unique(np.concatenate(words))
+        yield pa.record_batch({"word": pa.array([None, *words.tolist()], pa.int64()), "n": pa.array([tokens] + [0] * len(words), pa.int64())})
 
-    words = docs.select(F.col(text_col).alias("text")).mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return TrainingSize(*words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first())
+    found = docs.select(F.col(text_col).alias("text")).mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return TrainingSize(*found.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("word")).first())
 
 
 def score(docs: DataFrame, learns: Column, size: TrainingSize | None = None, id_col: str = "doc_id", text_col: str = "text",
@@ -183,14 +195,18 @@ def score(docs: DataFrame, learns: Column, size: TrainingSize | None = None, id_
                        F.pmod(F.xxhash64(id_col, text_col), F.lit(blocks)).alias("block"))
 
     def count(block: pa.Table) -> pa.Table:
-        learned, others = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)]
-        for side, texts in ((learned, block.filter(block["learns"])), (others, block.filter(pc.invert(block["learns"])))):
-            side += [keys.ravel() for keys, _, _ in _text_keys(texts["text"])]
-        keys, n = np.unique(np.concatenate(learned), return_counts=True)
-        new = np.setdiff1d(np.concatenate(others), keys)
-        keys, n = np.concatenate([keys, new]), np.concatenate([n, np.zeros(len(new), n.dtype)])
-        order = np.argsort(keys)
-        keys, n = keys[order], n[order]
+        learned = block["learns"].to_numpy().astype(np.uint64)
+        # Keys leave their lowest bit free, which tells here if an n-gram stands in a training text.
+        every, row = [], 0
+        for keys, _, sizes in _text_keys(block["text"]):
+            every.append((keys | np.repeat(learned[row:row + len(sizes)], sizes)).ravel())
+            row += len(sizes)
+        keys = np.concatenate(every)
+        keys.sort()
+        n = keys & np.uint64(1)
+        keys &= _KEY_BITS
+        first = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+        keys, n = keys[first], np.add.reduceat(n, first).astype(np.int64)
         cuts = _cuts(keys, parts)
         return pa.table({"block": np.full(parts, block["block"][0].as_py()), "part": np.arange(parts, dtype=np.int32),
                          "keys": pa.array([_pack(keys[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary()),
@@ -210,7 +226,7 @@ def score(docs: DataFrame, learns: Column, size: TrainingSize | None = None, id_
         ngrams, before, sizes = (np.concatenate([r[k] for r in read], axis=-1) for k in range(3))
         del read
         shape = ngrams.shape
-        ngrams = np.unique(ngrams.ravel(), return_inverse=True)[1].reshape(shape)
+        ngrams = np.unique(ngrams.ravel(), return_inverse=True)[1].astype(np.int32).reshape(shape)
         counts = np.concatenate([_unpack(k, np.int64) for k in answers.sort_by("part")["n"]])
         begins, words = np.cumsum(sizes) - sizes, counts[ngrams[0]]
         return pa.table({"doc_id": texts["doc_id"], "n_tokens": sizes, "n_known": np.add.reduceat((words > 0).astype(np.int64), begins),
