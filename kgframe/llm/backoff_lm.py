@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from kgframe.llm.text_arrays import hashed_words, mix, prepare_workers, text_parts
 
 END = 1  # the hash of the end of a text
-_KEY_BITS = np.uint64(0xFFFFFFFFFFFFFF00)
+_KEY_BITS = np.uint64(0xFFFFFFFFFFFFF000)
 _ODD = np.random.default_rng(8).integers(0, 1 << 63, 3, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _STRETCH = 256
 _MOST_WORDS = 4 << 20
@@ -43,7 +43,7 @@ def token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def ngram_keys(tokens: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """56-bit keys, in high bits, of the word, the pair and the triple that end at each token, and how many tokens of its text precede it.
+    """52-bit keys, in high bits, of the word, the pair and the triple that end at each token, and how many tokens of its text precede it.
 
     The keys are one array of three rows; 0 stands for an n-gram that would begin before its text.
     """
@@ -156,9 +156,17 @@ def walk(automaton: Automaton, ngrams: np.ndarray, before: np.ndarray) -> np.nda
 
 def training_size(docs: DataFrame, text_col: str = "text") -> TrainingSize:
     """How many tokens the texts have, and how many distinct ones; each text ends with a token."""
-    prepare_workers(docs.sparkSession)
+    spark = docs.sparkSession
+    prepare_workers(spark)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def packed(words: np.ndarray, tokens: int) -> pa.RecordBatch:
+        keys = np.unique(mix(words.view(np.uint64) * _ODD[0]) & _KEY_BITS)
+        cuts = _cuts(keys, parts)
+        return pa.record_batch({"part": np.arange(parts, dtype=np.int32), "tokens": np.array([tokens] + [0] * (parts - 1)),
+                                "keys": pa.array([_pack(keys[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary())})
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens, words = 0, [np.zeros(0, np.int64)]
         for batch in batches:
             found, _ = token_hashes(batch.column(0))
@@ -167,13 +175,16 @@ def training_size(docs: DataFrame, text_col: str = "text") -> TrainingSize:
             if sum(map(len, words)) > _MOST_WORDS:
                 words = [pd.unique(np.concatenate(words))]
                 if len(words[0]) > _MOST_WORDS // 2:
-                    yield pa.record_batch({"word": words[0], "n": np.zeros(len(words[0]), np.int64)})
+                    yield packed(words[0], 0)
                     words = [words[0][:0]]
-        words = pd.unique(np.concatenate(words))
-        yield pa.record_batch({"word": pa.array([None, *words.tolist()], pa.int64()), "n": pa.array([tokens] + [0] * len(words), pa.int64())})
+        yield packed(np.concatenate(words), tokens)
+
+    def count(part: pa.Table) -> pa.Table:
+        return pa.table({"tokens": [sum(part["tokens"].to_pylist())], "n": [len(np.unique(np.concatenate([_unpack(k) for k in part["keys"]])))]})
 
-    found = docs.select(F.col(text_col).alias("text")).mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return TrainingSize(*found.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("word")).first())
+    found = docs.select(F.col(text_col).alias("text")).mapInArrow(gather, "part int, tokens long, keys binary")
+    sizes = found.groupBy("part").applyInArrow(count, "tokens long, n long")
+    return TrainingSize(*sizes.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("tokens", "n"))).first())
 
 
 def score(docs: DataFrame, learns: Column, size: TrainingSize | None = None, id_col: str = "doc_id", text_col: str = "text",
