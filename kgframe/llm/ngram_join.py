@@ -1,10 +1,9 @@
 """Join documents whose sets of word n-grams are alike, without comparing all pairs.
 
 Texts with the same set of n-grams are one class from the start.  Each class has
-a MinHash signature, cut into several sequences that are the tries of an LSH
-forest: two classes are candidates if they share a prefix in any of them.
-Prefixes start long and are shortened until pairs at the threshold are found
-with the wanted recall.  Classes that candidates connect are then compared
+a MinHash signature, cut into several sequences.  Two classes are candidates if they
+share a prefix in any of them.  As all pairs at the threshold are wanted, the prefix has one
+length for all: the longest that finds such pairs with the wanted recall.  Classes that candidates connect are then compared
 exactly, in blocks of bounded size, by counting shared n-grams.  A task counts
 the links of its classes and returns one row for each class, so thousands of
 near copies never become millions of pairs.
