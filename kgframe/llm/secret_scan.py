@@ -142,12 +142,12 @@ def find_cutoffs(docs: DataFrame, text_col: str = "text", false_share: float = 0
     return cutoffs
 
 
-def scan_secrets(docs: DataFrame, text_col: str = "text", false_share: float = 0.01) -> DataFrame:
-    """Add ``secrets``: every find of every text as an array of ``start, rank, end, kind``, in order.
+def scan_secrets(docs: DataFrame, text_col: str = "text", false_share: float = 0.01, into: str = "secrets") -> DataFrame:
+    """Add ``secrets``, or a column named ``into``: every find of every text as an array of ``start, rank, end, kind``, in order.
 
     Positions are code points and ends are exclusive.  Spans of the known formats always stay; a
     random string counts where it does not overlap one.  Null and empty texts have no finds; rows
-    stay as they are, and a column named ``secrets`` is replaced.
+    stay as they are, and a column of that name is replaced.
     """
     cutoffs = find_cutoffs(docs, text_col, false_share)
     text = F.coalesce(text_col, F.lit(""))
@@ -157,7 +157,7 @@ def scan_secrets(docs: DataFrame, text_col: str = "text", false_share: float = 0
         strings = F.filter(judged_strings(text), lambda s: s["evidence"] >= least[s["band"]])
         known = let(known, lambda base: F.sort_array(F.concat(base, _as_spans(F.filter(
             strings, lambda s: ~F.exists(base, lambda b: (b["start"] < s["end"]) & (b["end"] > s["start"]))), "random"))))
-    return docs.withColumn("secrets", known)
+    return docs.withColumn(into, known)
 
 
 def redact_secrets(docs: DataFrame, text_col: str = "text", mark: str = "[secret]") -> DataFrame:
@@ -169,7 +169,7 @@ def redact_secrets(docs: DataFrame, text_col: str = "text", mark: str = "[secret
         joined = F.struct(F.greatest(s["end"], done["at"]).alias("at"), done["out"].alias("out"))
         return F.when(s["start"] >= done["at"], F.struct(s["end"].alias("at"), more.alias("out"))).otherwise(joined)
 
-    clean = F.aggregate("secrets", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), cut,
+    clean = F.aggregate("_secrets", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), cut,
                         lambda d: F.concat(d["out"], F.substring(text, d["at"] + 1, F.length(text))))
-    scanned = scan_secrets(docs, text_col)
-    return scanned.withColumn(text_col, F.when(F.size("secrets") > 0, clean).otherwise(text)).drop("secrets")
+    scanned = scan_secrets(docs, text_col, into="_secrets")
+    return scanned.withColumn(text_col, F.when(F.size("_secrets") > 0, clean).otherwise(text)).drop("_secrets")
