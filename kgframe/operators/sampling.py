@@ -13,13 +13,13 @@ random, so hub keys with millions of true tails spread evenly over tasks.
 Samples still rejected after the rounds (keys linked to most entities) take an
 exact draw: with the sorted, distinct known set ``k`` of size ``m``, a uniform
 ``u`` in [0, n - m) maps to the u-th entity not in ``k``, which is
-``u + #{i : k[i] - i <= u}``.  Keys linked to every entity have no valid
+``u + #{i : k[i] - i <= u}``, counted block by block of ids.  Keys linked to every entity have no valid
 negative and are dropped.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kgframe.functions.random import uniform_double, uniform_int
@@ -28,6 +28,8 @@ from kgframe.operators.joins import broadcast_if_small
 from kgframe.operators.stats import corruption_probability
 
 REJECTION_ROUNDS = 3
+#: Ids in one block of the exact draw.
+FREE_BLOCK = 1 << 20
 
 TAIL = "tail"
 HEAD = "head"
@@ -65,22 +67,36 @@ def known_pairs(ids: DataFrame, side: str) -> DataFrame:
     return ids.select(F.col("t").alias("anchor"), "r", F.col("h").alias("x")).distinct()
 
 
-def _exact_draw(pending: DataFrame, known: DataFrame, n_entities: int, seed: int, purpose: str) -> DataFrame:
-    """Exact uniform draw over the complement of each key's known set, for the few samples left.
+def _exact_draw(pending: DataFrame, known: DataFrame, n_entities: int, seed: int, purpose: str,
+                width: int = FREE_BLOCK) -> DataFrame:
+    """Exact uniform draw over the entities outside each key's known set, for the few samples left.
 
-    Only keys that still have pending samples collect their known set; those
-    are the keys linked to most entities, whose sets are bounded by the
-    number of entities.
+    The ids of a key are cut into blocks of ``width``.  Running counts of free ids lead a draw to its block,
+    and only there is it compared with known ids, so neither a row nor a task holds the whole known set of a key.
     """
-    keys = pending.select("anchor", "r").distinct()
-    sets = known.join(keys, ["anchor", "r"], "left_semi").groupBy("anchor", "r").agg(
-        F.sort_array(F.collect_list("x")).alias("known"))
-    joined = pending.join(sets, ["anchor", "r"], "left")
-    joined = joined.withColumn("known", F.coalesce("known", F.array().cast("array<bigint>")))
-    free = F.lit(n_entities) - F.size("known")
-    u = uniform_int(seed, purpose, F.greatest(free, F.lit(1)), "step", "sample_id")
-    below = F.size(F.filter("known", lambda x, i: x - i <= u))
-    return joined.filter(free > 0).withColumn("cand", u + below).drop("known")
+    key = ["anchor", "r"]
+    keys = pending.select(*key).distinct()
+    taken = known.where(F.col("x").between(0, n_entities - 1)).join(keys, key, "left_semi").select(
+        *key, F.expr(f"x div {width}").alias("block"), F.expr(f"x % {width}").alias("x"))
+    last = max(n_entities - 1, 0) // width
+    blocks = keys.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(last).cast("long")))).join(
+        taken.groupBy(*key, "block").agg(F.count(F.lit(1)).alias("n")), [*key, "block"], "left")
+    size = F.least(F.lit(width), F.lit(n_entities) - F.col("block") * width) - F.coalesce("n", F.lit(0))
+    of_key = Window.partitionBy(*key)
+    blocks = blocks.select(*key, "block", size.alias("free")).withColumns({
+        "before": F.sum("free").over(of_key.orderBy("block")) - F.col("free"), "total": F.sum("free").over(of_key)})
+    u = uniform_int(seed, purpose, F.greatest("total", F.lit(1)), "step", "sample_id")
+    placed = pending.join(blocks, key).where((u >= F.col("before")) & (u < F.col("before") + F.col("free"))).select(
+        *key, "block", "step", "sample_id", (u - F.col("before")).alias("u"))
+    # A known id x with i known ids below it in its block has x - i free ones below it; draws from there on lie behind it.
+    rank = F.row_number().over(Window.partitionBy(*key, "block").orderBy("x")) - 1
+    steps = taken.join(placed.select(*key, "block").distinct(), [*key, "block"], "left_semi").select(
+        *key, "block", F.lit(None).cast("long").alias("step"), F.lit(None).cast("long").alias("sample_id"),
+        (F.col("x") - rank).alias("u"))
+    upto = Window.partitionBy(*key, "block").orderBy("u").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    drawn = placed.unionByName(steps).withColumn("skipped", F.count_if(F.col("sample_id").isNull()).over(upto))
+    return drawn.where("sample_id IS NOT NULL").withColumn("cand", F.col("block") * width + F.col("u") + F.col("skipped")).select(
+        "step", "sample_id", *key, "cand")
 
 
 def corrupt(samples: DataFrame, known: DataFrame, n_entities: int, seed: int, side: str,

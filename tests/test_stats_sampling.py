@@ -1,5 +1,6 @@
 """Relation statistics and negative sampling on a small graph built here."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from kgframe.operators import sampling, stats
@@ -28,10 +29,19 @@ def test_entity_frequency_and_known(spark):
     assert known[(0, 0)] == [1, 2, 4]
 
 
-def test_exact_complement_draw():
-    known = [1, 2, 4]
-    thresholds = [x - i for i, x in enumerate(known)]
-    assert [u + sum(1 for c in thresholds if c <= u) for u in (0, 1, 2)] == [0, 3, 5]
+@pytest.mark.parametrize("width", [3, 7, 1 << 20])
+def test_exact_draw_is_uniform_over_free_entities(spark, width):
+    """Keys with some, all and none of 20 entities taken, in blocks smaller and larger than the id range."""
+    taken = {(0, 0): {0, 1, 2, 5, 9, 10, 11, 12, 13, 14, 18}, (1, 0): set(range(20)), (2, 1): set()}
+    known = spark.createDataFrame([(a, r, x) for (a, r), xs in taken.items() for x in xs] + [(0, 0, 77)], "anchor long, r long, x long")
+    pending = spark.range(9000).selectExpr("0L AS step", "id AS sample_id", "id % 3 AS anchor", "(id % 3) div 2 AS r")
+    drawn = sampling._exact_draw(pending, known, 20, 5, "test", width)
+    counts = {(r.anchor, r.cand): r["count"] for r in drawn.groupBy("anchor", "cand").count().collect()}
+    for (anchor, _), xs in taken.items():
+        free = set(range(20)) - xs
+        assert {c for a, c in counts if a == anchor} == free
+        mean = 3000 / max(len(free), 1)
+        assert sum((counts[anchor, c] - mean) ** 2 / mean for c in free) < 50
 
 
 def test_negatives_are_never_true(spark):
