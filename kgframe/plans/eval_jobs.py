@@ -12,8 +12,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kgframe.operators import scoring
+from kgframe.functions.random import uniform_double
+from kgframe.operators import sampling, scoring
 from kgframe.operators.entity_ranks import rank_entities
+from kgframe.operators.ids import dense_row_numbers
+from kgframe.operators.joins import broadcast_if_small
+from kgframe.operators.thresholds import best_thresholds
 from kgframe.plans.common import encoded_test_set, report, train_triples
 from kgframe.session import new_run_dir, path_join
 from kgframe.sources.tables import read_table
@@ -176,6 +180,67 @@ def evaluate_relation_prediction(spark: SparkSession, root: str, out_dir: str |
     return evaluate(spark, root, stored_model(spark, root), out_dir)
 
 
+def true_and_false_triples(test: DataFrame, known: DataFrame, entities: DataFrame, seed: int) -> DataFrame:
+    """Each numbered (row_no, h, r, t) as it is, and with its head or tail replaced so that it is not in ``known``.
+
+    ``entities`` has the ``id`` of each possible replacement.  If the side drawn first has none, the other one is
+    replaced; rows without any replacement give no triples.
+    """
+    places = dense_row_numbers(entities.select("id").distinct(), [], ["id"], "place").checkpoint()
+    n = places.count()
+    rows = test.select(F.lit(0).cast("long").alias("step"), F.col("row_no").alias("sample_id"), "h", "r", "t").checkpoint()
+    tail_first = uniform_double(seed, "side", "sample_id") < 0.5
+    taken = {side: sampling.known_pairs(known, side).join(places.withColumnRenamed("id", "x"), "x").select(
+        "anchor", "r", F.col("place").alias("x")).checkpoint() for side in (sampling.TAIL, sampling.HEAD)}
+
+    def replaced(chosen: DataFrame, side: str) -> DataFrame:
+        new, kept = ("neg_t", "neg_h") if side == sampling.TAIL else ("neg_h", "neg_t")
+        drawn = sampling.corrupt(chosen, taken[side], n, seed, side).withColumnRenamed(new, "place")
+        return drawn.join(places.withColumnRenamed("id", new), "place").select("sample_id", "h", "r", "t", kept, new)
+
+    first = replaced(rows.where(tail_first), sampling.TAIL).unionByName(replaced(rows.where(~tail_first), sampling.HEAD)).checkpoint()
+    left = rows.join(first, "sample_id", "left_anti").checkpoint()
+    pairs = first
+    if not left.isEmpty():
+        pairs = first.unionByName(replaced(left.where(~tail_first), sampling.TAIL)).unionByName(
+            replaced(left.where(tail_first), sampling.HEAD))
+    tuning = uniform_double(seed, "tuning", "h", "r", "t") < 0.5
+    both = F.array(F.struct(F.lit(True).alias("is_true"), F.col("h"), F.col("r"), F.col("t")),
+                   F.struct(F.lit(False).alias("is_true"), F.col("neg_h").alias("h"), F.col("r"), F.col("neg_t").alias("t")))
+    return pairs.select(F.col("sample_id").alias("row_no"), tuning.alias("tuning"), F.inline(both))
+
+
+def triple_classification(spark: SparkSession, root: str, seed: int = 0, out_dir: str | None = None) -> DataFrame:
+    """The triple-classification job: tell true test triples from false ones by a score threshold for each relation.
+
+    Half of the distinct test triples, with their false ones, set the thresholds.  The share judged rightly among the others is
+    written below the run folder: ``accuracy`` for each relation, and a report over all.
+    """
+    out_dir = out_dir or new_run_dir(spark, "triple_classification")
+    model = stored_model(spark, root)
+    test = encoded_test_set(spark, root, "drop").select("h", "r", "t").checkpoint()
+    known = train_triples(spark, root).select("h", "r", "t").unionByName(test)
+    ids = model.entities.select("id")
+    stored = test.join(ids.withColumnRenamed("id", "h"), "h", "left_semi").join(ids.withColumnRenamed("id", "t"), "t", "left_semi").join(
+        model.relations.select(F.col("id").alias("r")), "r", "left_semi")
+    rows = true_and_false_triples(dense_row_numbers(stored, [], ["h", "r", "t"], "row_no"), known, ids, seed)
+    scored = scoring.score_triples(rows, model, keep=("row_no", "is_true", "tuning")).checkpoint()
+    tuning = scored.where("tuning")
+    of_relation = best_thresholds(tuning, "r")
+    of_all = best_thresholds(tuning.withColumn("all", F.lit(0)), "all").first()
+    judged = scored.join(broadcast_if_small(of_relation.checkpoint()), "r", "left").withColumn(
+        "threshold", F.coalesce("threshold", F.lit(of_all.threshold if of_all else -1.0)))
+    judged = judged.withColumn("judged_true", F.col("score") <= F.col("threshold")).select(
+        "row_no", "is_true", "tuning", "h", "r", "t", "score", "threshold", "judged_true")
+    judged.write.parquet(path_join(out_dir, "judged"))
+    judged = spark.read.schema(judged.schema).parquet(path_join(out_dir, "judged"))
+    right = F.count_if(F.col("judged_true") == F.col("is_true"))
+    accuracy = judged.where("NOT tuning").groupBy("r").agg(F.count(F.lit(1)).alias("n"), right.alias("n_right")).withColumn(
+        "accuracy", F.col("n_right") / F.col("n"))
+    accuracy.write.parquet(path_join(out_dir, "accuracy"))
+    n, n_right = spark.read.parquet(path_join(out_dir, "accuracy")).agg(F.sum("n"), F.sum("n_right")).first()
+    report(spark, out_dir, "triple_classification", {"triples": n or 0, "accuracy": n_right / n if n else None})
+    return judged
 
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kgframe.operators import leakage, stats
+from kgframe.operators.path_rules import path_rules as mine_path_rules
 from kgframe.sources.tables import read_table
 
 
@@ -44,6 +45,11 @@ def approx_relation_cardinality(spark: SparkSession, root: str) -> DataFrame:
     return stats.approx_relation_cardinality(training_rows(spark, root))
 
 
+def path_rules(spark: SparkSession, root: str, min_support: int = 10) -> DataFrame:
+    """Two-step paths of the training graph that imply a direct relation, with their support and confidence."""
+    return mine_path_rules(training_rows(spark, root), min_support)
+
+
 def relation_overlap(spark: SparkSession, root: str) -> DataFrame:
     """Relations that repeat or reverse one another, which makes link prediction look easier than it is."""
     return leakage.relation_overlap(training_rows(spark, root))
@@ -98,3 +104,13 @@ SELECT r1, r2, x.n AS n1, y.n AS n2, coalesce(same.n, 0) AS n_same, coalesce(rev
 FROM same FULL JOIN reversed USING (r1, r2) JOIN sizes x ON x.r = r1 JOIN sizes y ON y.r = r2
 WHERE r1 <> r2 OR reversed.n > 0
 """
+
+PATH_RULES_SQL = """
+WITH links AS (SELECT DISTINCT h, r, t FROM train_ids WHERE h <> t),
+paths AS (SELECT DISTINCT a.h AS x, a.r AS r1, b.r AS r2, b.t AS z FROM links a JOIN links b ON a.t = b.h WHERE a.h <> b.t),
+n_paths AS (SELECT r1, r2, count(*) AS n_path FROM paths GROUP BY ALL),
+n_boths AS (SELECT r1, r2, r AS r3, count(*) AS n_both FROM paths JOIN links ON h = x AND t = z GROUP BY ALL),
+n_directs AS (SELECT r AS r3, count(*) AS n_direct FROM links GROUP BY ALL)
+SELECT r1, r2, r3, n_path, n_both, n_direct, n_both / n_path AS confidence
+FROM n_boths JOIN n_paths USING (r1, r2) JOIN n_directs USING (r3) WHERE n_both >= 10
+"""
