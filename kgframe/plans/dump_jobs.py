@@ -189,11 +189,18 @@ def make_training_set(spark: SparkSession, root: str, needle: str = RAW_PROPERTY
                       seed: int = 0, out_dir: str | None = None) -> DataFrame:
     """The training-set job: one encoded graph of all languages and datasets, part of it held out for testing.
 
-    Lines that contain ``needle`` are left out.  Below the run folder are written ``entities`` and ``relations`` (a count line,
-    then ``term<TAB>id``), ``train`` (a count line, then ``h t r``) and ``test`` (``head<TAB>tail<TAB>relation``, by name).
-    Returns the distinct triples (h, r, t, held_out).
+    Returns the distinct triples (h, r, t, held_out); see ``write_training_set`` for the files.
+    """
+    return write_training_set(spark, root, needle, test_share, seed, out_dir or new_run_dir(spark, "make_training_set"))[0]
+
+
+def write_training_set(spark: SparkSession, root: str, needle: str, test_share: float, seed: int,
+                       out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The split (h, r, t, held_out) and the dictionaries (kind, term, id) of the lines without ``needle``.
+
+    Below ``out_dir`` are written ``entities`` and ``relations`` (a count line, then ``term<TAB>id``), ``train`` (a count line,
+    then ``h t r``) and ``test`` (``head<TAB>tail<TAB>relation``, by name).
     """
-    out_dir = out_dir or new_run_dir(spark, "make_training_set")
     lines = rdf.keep_statement_lines(rdf.exclude_namespace(current_lines(landed_lines(spark, root)), needle))
     triples = rdf.parse_ntriples(lines, on_error="drop").select(*nt.TRIPLE_COLUMNS).checkpoint()
     dicts = encode.build_dictionaries(triples, by=[])
@@ -206,7 +213,7 @@ def make_training_set(spark: SparkSession, root: str, needle: str = RAW_PROPERTY
     named = encode.decode_triples(split.where("held_out"), *(dicts.where(F.col("kind") == k).select("term", "id")
                                                              for k in (encode.ENTITY, encode.RELATION)))
     named.select(F.concat_ws("\t", "head", "tail", "relation").alias("value")).write.text(path_join(out_dir, "test"))
-    return split
+    return split, dicts
 
 
 def filter_corpus(spark: SparkSession, root: str, needle: str = RAW_PROPERTY_NAMESPACE,
