@@ -85,15 +85,16 @@ def attach_entities(rows: DataFrame, entities: DataFrame, columns: Sequence[str]
 # ---------------------------------------------------------------- relation blocks
 
 
-def relation_blocks(relations: DataFrame, columns: Sequence[str], max_bytes: int = RELATION_BLOCK_BYTES,
-                    known_rows: int | None = None, known_widths: dict[str, int] | None = None) -> list:
-    """Broadcast the relation parameters in blocks of at most ``max_bytes``.
+def relation_blocks(relations: DataFrame, columns: Sequence[str], max_bytes: int | None = None, known_rows: int | None = None,
+                    known_widths: dict[str, int] | None = None, single: bool = False) -> list:
+    """Broadcast the relation parameters in blocks of at most ``max_bytes`` (``RELATION_BLOCK_BYTES``).
 
     The table's size is checked first (rows times summed widths); a table that
     fits is one block.  Each block holds sorted ids and one (n, width) array per
     column.  A caller that knows the row count (a training loop, whose
     relation table never changes size) passes ``known_rows``; the widths are
-    then read from one row instead of a scan.
+    then read from one row instead of a scan.  With ``single``, a table of more than
+    one block is not fetched at all, and the list is empty: the caller joins it.
     """
     spark = relations.sparkSession
     ensure_workers_import(spark)
@@ -109,8 +110,10 @@ def relation_blocks(relations: DataFrame, columns: Sequence[str], max_bytes: int
         widths = relations.select(*[F.max(F.size(c)).alias(c) for c in cols], F.count(F.lit(1)).alias("_n")).first()
     n = widths["_n"]
     row_bytes = 8 * (1 + sum(widths[c] or 0 for c in cols))
-    per_block = max(1, max_bytes // row_bytes)
+    per_block = max(1, (max_bytes or RELATION_BLOCK_BYTES) // row_bytes)
     n_blocks = max(1, -(-n // per_block))
+    if single and n_blocks > 1:
+        return []
     keyed = relations.select("id", *cols)
     if n_blocks > 1:
         keyed = keyed.withColumn("_block", F.pmod(F.xxhash64("id"), F.lit(n_blocks)))
@@ -155,14 +158,14 @@ def score_triples(triples: DataFrame, model: Model, kind: str = "transe", norm:
         raise ValueError("unknown model or norm")
     ecols = list(V.ENTITY_COLUMNS[kind])
     rcols = list(V.RELATION_COLUMNS[kind])
-    blocks = relation_blocks(model.relations, rcols)
+    blocks = relation_blocks(model.relations, rcols, single=True)
     rows = attach_entities(triples.select("h", "r", "t", *keep), model.entities, ecols)
-    if len(blocks) > 1:
+    if not blocks:
         rel = model.relations.select(F.col("id").alias("r"), *[F.col(c).alias(f"r_{c}") for c in rcols])
         rows = rows.join(rel, "r")
     out_schema = T.StructType([*[rows.schema[c] for c in ("h", "r", "t", *keep)],
                                T.StructField("score", T.DoubleType())])
-    single = blocks[0] if len(blocks) == 1 else None
+    single = blocks[0] if blocks else None
     keep = list(keep)
 
     def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -143,10 +143,7 @@ def test_ranking_in_blocks_equals_single_block(spark, monkeypatch):
     model = scoring.Model(ents, rels)
     one = {(r.h, r.r, r.t): (r.rank_transe, r.pred_transe) for r in scoring.rank_true_relations(test, model).collect()}
     monkeypatch.setattr(scoring, "RELATION_BLOCK_BYTES", 8 * 5 * 3)
-    blocks = scoring.relation_blocks(rels, ["vec"], max_bytes=8 * 5 * 3)
-    assert len(blocks) > 1
-    original = scoring.relation_blocks
-    monkeypatch.setattr(scoring, "relation_blocks", lambda r, c, max_bytes=0, known_rows=None: original(r, c, 120))
+    assert len(scoring.relation_blocks(rels, ["vec"])) > 1
     many = {(r.h, r.r, r.t): (r.rank_transe, r.pred_transe) for r in scoring.rank_true_relations(test, model)
             .collect()}
     assert one == many
@@ -163,7 +160,31 @@ def test_null_scores_rank_last_whatever_the_number_of_blocks(spark, monkeypatch)
         found = scoring.rank_true_relations(test, scoring.Model(ents, rels), ["transh"]).collect()
         return {(r.h, r.r): (r.rank_transh, r.pred_transh) for r in found}
 
-    one, original = ranks(), scoring.relation_blocks
+    one = ranks()
     assert all(rank == 7 for (_, r), (rank, _) in one.items() if r == 3)  # a normal of length zero has no score
-    monkeypatch.setattr(scoring, "relation_blocks", lambda r, c, max_bytes=0, known_rows=None: original(r, c, 200))
+    monkeypatch.setattr(scoring, "RELATION_BLOCK_BYTES", 200)
     assert ranks() == one
+
+
+@pytest.mark.parametrize("kind", ["transe", "transr"])
+def test_large_relation_tables_are_joined_not_fetched(spark, monkeypatch, kind):
+    """Scores and gradients stay the same when relations no longer fit in one block."""
+    rng = np.random.default_rng(3)
+    ents = spark.createDataFrame([(i, rng.normal(size=3).tolist()) for i in range(12)], "id long, vec array<double>")
+    rels = spark.createDataFrame([(i, rng.normal(size=3).tolist(), rng.normal(size=9).tolist()) for i in range(5)],
+                                 "id long, vec array<double>, matrix array<double>")
+    pairs = spark.createDataFrame([tuple(map(int, row)) for row in rng.integers(0, [12, 6, 12, 12, 12], (60, 5))],
+                                  "h long, r long, t long, neg_h long, neg_t long")
+    model = scoring.Model(ents, rels)
+
+    def results():
+        scores = sorted(map(tuple, scoring.score_triples(pairs, model, kind).collect()))
+        grads = {(g.kind, g.id): g.grad for g in G.batch_gradients(pairs, model, kind).collect()}
+        return scores, grads
+
+    (scores, grads) = results()
+    monkeypatch.setattr(scoring, "RELATION_BLOCK_BYTES", 100)
+    monkeypatch.setattr(spark.sparkContext, "broadcast", None)
+    other_scores, other_grads = results()
+    assert np.allclose(scores, other_scores) and grads.keys() == other_grads.keys()
+    assert all(np.allclose(grads[k], other_grads[k]) for k in grads)
