@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from kgframe.llm import (backoff_lm, filter_audit, mixing, ngram_join, packing, page_text, periodic_runs, quality,
                          records, secret_scan, sketches, topk, url_rules)
 from kgframe.llm.text_arrays import prepare_workers
+from kgframe.plans.common import report
 from kgframe.session import new_run_dir
 
 
@@ -67,11 +68,17 @@ def labelled_domains(labels: DataFrame) -> DataFrame:
 
 
 def mixing_rates(spark: SparkSession, root: str) -> DataFrame:
-    """Each document's soft domain membership and how often to use it so that domains meet their targets."""
+    """Each document's soft domain membership and how often to use it so that domains meet their targets.
+
+    The share of tokens that each domain reaches is reported beside its target.
+    """
     docs = read_table(spark, root, "documents")
     model = mixing.train_domain_model(docs, labelled_domains(read_table(spark, root, "labels")), "domain",
                                       len(DOMAIN_TARGETS))
-    return mixing.mixing_rates(docs, model, list(DOMAIN_TARGETS.values()))[0]
+    rates, mix = mixing.mixing_rates(docs, model, list(DOMAIN_TARGETS.values()))
+    report(spark, new_run_dir(spark, "mixing-report"), "domain_shares", {
+        domain: {"target": target, "reached": float(share)} for (domain, target), share in zip(DOMAIN_TARGETS.items(), mix.reached)})
+    return rates
 
 
 def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
@@ -113,17 +120,19 @@ def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     The edited copy has the start of the next document in the place of its own second half.
     """
     docs = read_table(spark, root, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    paired = sketches.with_next(docs.withColumn("sketch", sketches.sketch("text")), "doc_id", "text")
+    paired = sketches.with_next(docs, "doc_id", "text")
     half = F.floor(F.length("text") / 2).cast("int")
     edited = paired.withColumn("edited", F.concat(F.substring("text", F.lit(1), F.length("text") - half),
                                                   F.substring("next.text", F.lit(1), half)))
-    edited = edited.withColumn("edited_sketch", sketches.sketch("edited"))
+    # Sketches follow the shuffle, which then carries only texts.
+    edited = edited.withColumns({"sketch": sketches.sketch("text"), "edited_sketch": sketches.sketch("edited"),
+                                 "next_sketch": sketches.sketch("next.text")})
     return edited.select(
         "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
         sketches.fingerprint("sketch").alias("fingerprint"),
         sketches.fingerprint("edited_sketch").alias("edited_fingerprint"),
         sketches.likeness("sketch", "edited_sketch").alias("near_edited"),
-        sketches.likeness("sketch", "next.sketch").alias("near_next"))
+        sketches.likeness("sketch", "next_sketch").alias("near_next"))
 
 
 def similar_vectors(spark: SparkSession, root: str) -> DataFrame:

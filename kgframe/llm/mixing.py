@@ -8,7 +8,7 @@ of a least-squares problem with one unknown per document::
 
     sum over domains (tokens[k] - target[k])^2 / weight[k]  +  keep * sum (rate - 1)^2
 
-with rates of at most a few uses, as text that is repeated more often teaches little.  It is
+Rates can be capped, as text that is repeated often teaches little; a domain may then miss its target.  It is
 solved by projected gradient steps.  A step needs only the domain totals, one
 small aggregate over all documents; a task recomputes its documents' rates from
 the totals of the steps before, so nothing is kept per document between steps.
@@ -33,11 +33,15 @@ class DomainModel(NamedTuple):
 
 
 class Mix(NamedTuple):
-    """Solved rates: the pull on each domain at every step, how strongly rates are kept near 1, and the highest rate."""
+    """Solved rates: the pull on each domain at every step, how strongly rates are kept near 1, and the highest rate, if any.
+
+    ``reached`` is the tokens of each domain at these rates, as shares of all tokens before mixing.
+    """
 
     pulls: np.ndarray
     keep: float
-    most: float
+    most: float | None
+    reached: np.ndarray
 
 
 def _softmax(scores: np.ndarray) -> np.ndarray:
@@ -79,7 +83,7 @@ def rate(membership: Column, mix: Mix) -> Column:
     def step(rate: Column, pull: Column) -> Column:
         toward = sum(membership[k] * pull[k] for k in range(mix.pulls.shape[1]))
         moved = rate - (toward + mix.keep * (rate - 1)) / (1 + mix.keep)
-        return F.greatest(F.least(moved, F.lit(mix.most)), F.lit(0.0))
+        return F.greatest(moved if mix.most is None else F.least(moved, F.lit(mix.most)), F.lit(0.0))
 
     return F.aggregate(F.lit(mix.pulls.tolist()), F.lit(1.0), step)
 
@@ -100,11 +104,11 @@ def memberships(model: DomainModel, text: Column | str) -> Column:
 
 
 def solve_rates(judged: DataFrame, targets: list[float], steps: int = 40, keep: float = 0.01,
-                most: float = 4.0, settled: float = 1e-6) -> Mix:
+                most: float | None = None, settled: float = 1e-6) -> Mix:
     """Find the mix for documents with ``tokens`` and ``membership``; targets are shares of all tokens.
 
     Steps end when the targets are met, or when a step moves no domain by more than ``settled`` of all
-    tokens.  A domain with too few tokens stays below its target when its documents are used ``most`` times.  A
+    tokens.  With ``most``, no document is used more often, and a domain with too few tokens stays below its target.  A
     table without tokens gives rates of 1.
     """
     shares = np.array(targets, dtype=float) / sum(targets)
@@ -115,23 +119,24 @@ def solve_rates(judged: DataFrame, targets: list[float], steps: int = 40, keep:
         return np.array(used.agg(*(F.coalesce(F.sum(F.col("used") * F.col("membership")[k]), F.lit(0.0))
                                    for k in range(n))).first(), dtype=float)
 
-    mix = Mix(np.zeros((0, n)), keep, most)
+    mix = Mix(np.zeros((0, n)), keep, most, np.zeros(n))
     natural = totals(mix)
     if not natural.sum():
         return mix
-    now, weight = natural, np.maximum(np.maximum(natural / natural.sum(), shares), 1e-9)
+    # A step moves the tokens of a domain in proportion to those that it has, so these weights give the longest steps that are stable.
+    now, weight = natural, np.maximum(natural / natural.sum(), 1e-9)
     for _ in range(steps):
         off = now / natural.sum() - shares
         if np.abs(off).max() < 1e-4:
             break
-        mix, before = Mix(np.vstack([mix.pulls, off / weight]), keep, most), now
+        mix, before = mix._replace(pulls=np.vstack([mix.pulls, off / weight])), now
         now = totals(mix)
         if np.abs(now - before).max() < settled * natural.sum():
             break
-    return mix
+    return mix._replace(reached=now / natural.sum())
 
 
-def mixing_rates(docs: DataFrame, model: DomainModel, targets: list[float]) -> tuple[DataFrame, Mix]:
+def mixing_rates(docs: DataFrame, model: DomainModel, targets: list[float], most: float | None = None) -> tuple[DataFrame, Mix]:
     """Every document's ``doc_id``, ``tokens``, ``membership`` and ``rate``, and the mix that gives them.
 
     Null and empty texts have no tokens and the rate that the classifier's prior gives them.
@@ -140,7 +145,7 @@ def mixing_rates(docs: DataFrame, model: DomainModel, targets: list[float]) -> t
     found = docs.select("doc_id", memberships(model, "text").alias("_judged"))
     found.select("doc_id", "_judged.*").write.parquet(folder)
     judged = docs.sparkSession.read.parquet(folder)
-    mix = solve_rates(judged, targets)
+    mix = solve_rates(judged, targets, most=most)
     return judged.withColumn("rate", rate(F.col("membership"), mix)), mix
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 _SPACE = r"[ \t\n\x0B\f\r]+"
 
 
-def sketch(text: Column | str, words: int = 5, share: float = 0.125) -> Column:
+def sketch(text: Column | str, words: int = 5, share: float = 0.5) -> Column:
     """The sketch of a text, an ascending array of hashes.
 
     A text of fewer words has one shingle, all of its words; a null text or one without words has an
@@ -38,7 +38,7 @@ def sketch(text: Column | str, words: int = 5, share: float = 0.125) -> Column:
     return F.transform(F.transform(F.array(parts), hashes), keep)[0]
 
 
-def merge(a: Column | str, b: Column | str, share: float = 0.125) -> Column:
+def merge(a: Column | str, b: Column | str, share: float = 0.5) -> Column:
     """The sketch of two texts together (without the shingles that would cross from one to the other)."""
     below = int(-(1 << 63) + share * (1 << 64))
     both = F.sort_array(F.array_union(a, b))
@@ -61,19 +61,36 @@ def fingerprint(column: Column | str) -> Column:
     return F.array_join(F.transform(column, F.hex), " ")
 
 
+def key_blocks(rows: DataFrame, key: str, block_rows: int, most_blocks: int = 65536) -> Column:
+    """The number of the block of each row: blocks are ranges of ``key`` with about ``block_rows`` rows each.
+
+    Their bounds are approximate quantiles, so keys may lie anywhere.  Null keys are in the first block, and rows of one key in one.
+    """
+    n = rows.count()
+    blocks = min(most_blocks, max(1, n // block_rows))
+    if blocks == 1:
+        return F.lit(0)
+    shares = F.lit([i / blocks for i in range(1, blocks)])
+    bounds = sorted(set(rows.agg(F.percentile_approx(key, shares, 10 * blocks)).first()[0] or []))
+    steps = [1 << i for i in reversed(range(len(bounds).bit_length()))]
+    every = F.lit(bounds)
+
+    def search(low: Column, step: Column) -> Column:
+        """Bounds before ``low`` are not above the key; are those of the next step?"""
+        return F.when(F.get(every, low + step - 1) <= F.col(key), low + step).otherwise(low)
+
+    return F.aggregate(F.lit(steps), F.lit(0), search) if steps else F.lit(0)
+
+
 def with_next(rows: DataFrame, key: str, value: str, block_rows: int = 2000, most_blocks: int = 65536) -> DataFrame:
     """Add ``next``: a struct of all columns of the row with the next key; the last row is followed by the first.
 
     Rows are cut into blocks of neighbouring keys, and the first row of each block is also sent to
     the block before it, so no task orders the whole table and each row is shuffled about once.  Null
-    keys come first; rows of the same key follow each other by ``value``.  Keys should be spread over
-    their range, as running numbers or hashes are.
+    keys come first; rows of the same key follow each other by ``value``.
     """
-    low, high, n = rows.agg(F.min(key), F.max(key), F.count(F.lit(1))).first()
-    low, high = (low or 0) - 1, high or 0
-    blocks = min(most_blocks, max(1, n // block_rows))
-    width = (high - low) // blocks + 1
-    block = F.floor((F.coalesce(key, F.lit(low)) - F.lit(low)) / F.lit(width)).cast("int")
+    low = (rows.agg(F.min(key)).first()[0] or 0) - 1
+    block = key_blocks(rows, key, block_rows, most_blocks)
     placed = rows.select(F.struct(*rows.columns).alias("row"), F.coalesce(key, F.lit(low)).alias("at"), block.alias("block"))
     firsts = placed.groupBy("block").agg(F.min("at").alias("at"))
     order = Window.orderBy("block")  # at most most_blocks small rows

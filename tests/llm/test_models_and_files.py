@@ -91,13 +91,21 @@ def test_mixing_meets_targets_and_copies_follow_rates(rated):
     rows = rates.collect()
     tokens = sum(np.array(r.membership) * r.tokens * r.rate for r in rows)
     assert np.allclose(tokens / sum(r.tokens for r in rows), [0.2, 0.3, 0.5], atol=0.01)
-    assert all(0 <= r.rate <= 4 for r in rows)
+    assert np.allclose(mix.reached, [0.2, 0.3, 0.5], atol=0.01) and all(r.rate >= 0 for r in rows)
     used = mixing.use_at_rate(rated, model, mix)
     copies = {r.doc_id: r["count"] for r in used.groupBy("doc_id").count().collect()}
     assert used.columns == rated.columns
     assert all(math.floor(r.rate) <= copies.get(r.doc_id, 0) <= math.ceil(r.rate) for r in rows)
 
 
+def test_rare_domain_reaches_its_target_unless_rates_are_capped(spark):
+    """One document in a hundred is of the first domain, which should have a tenth of the tokens."""
+    judged = spark.range(1000).selectExpr("100L AS tokens", "IF(id % 100 = 0, array(0.98D, 0.02D), array(0.001D, 0.999D)) AS membership")
+    free, capped = (mixing.solve_rates(judged, [0.1, 0.9], most=most) for most in (None, 4.0))
+    assert np.allclose(free.reached, [0.1, 0.9], atol=0.005)
+    assert capped.reached[0] < 0.05 and judged.select(F.max(mixing.rate(F.col("membership"), capped))).first()[0] <= 4
+
+
 def test_mixing_of_no_documents(rated):
     model = mixing.train_domain_model(rated, rated.limit(0), "grade", 2)
     assert mixing.mixing_rates(rated.limit(0), model, [1, 1])[0].count() == 0
