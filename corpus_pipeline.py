@@ -35,10 +35,10 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Use documents more or less often so that domains have their share of the words."""
+    """Use documents more or less often, four times at most, so that domains have their share of the words."""
     labelled = jobs.labelled_domains(jobs.read_table(spark, root, "labels"))
     model = mixing.train_domain_model(docs, labelled, "domain", len(jobs.DOMAIN_TARGETS))
-    mix = mixing.mixing_rates(docs, model, list(jobs.DOMAIN_TARGETS.values()))[1]
+    mix = mixing.mixing_rates(docs, model, list(jobs.DOMAIN_TARGETS.values()), most=4.0)[1]
     return mixing.use_at_rate(docs, model, mix).select(docs.columns)
 
 
