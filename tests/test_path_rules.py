@@ -2,8 +2,11 @@
 
 import os
 import random
+from collections import Counter
 
 import duckdb
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from kgframe.operators import path_rules
@@ -32,6 +35,20 @@ def test_paths_through_hubs_count(spark, tmp_path, task_paths):
     assert want and _as_dict(path_rules.path_rules(frame, 10, task_paths)) == want
 
 
+def test_paths_of_a_task_are_counted_a_few_at_a_time():
+    pick = np.random.default_rng(3)
+    h, r, t = (pick.integers(0, n, 600) for n in (30, 4, 30))
+    links = sorted({x for x in zip(h.tolist(), r.tolist(), t.tolist()) if x[0] != x[2]})
+    first = pa.table(dict(zip("hrt", map(list, zip(*links)))))
+    second = first.rename_columns(["h2", "r2", "t2"])
+    pairs = {(a, b, x, z) for x, a, y in links for y2, b, z in links if y == y2 and x != z}
+    known = set(links)
+    want = Counter((a, b, None) for a, b, _, _ in pairs) + Counter((a, b, c) for a, b, x, z in pairs for c in range(4) if (x, c, z) in known)
+    for at_once in (1, 100, 1 << 20):
+        got = path_rules.count_paths(first, second, at_once).to_pylist()
+        assert len(got) == len(want) and {(g["r1"], g["r2"], g["r3"]): g["n"] for g in got} == want
+
+
 def test_no_rules_without_rows(spark):
     assert path_rules.path_rules(spark.createDataFrame([], "h long, r long, t long")).count() == 0
 
